@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_CONFIG
 from tillbook.functions.measures import round_even
 from tillbook.operators import kpis as kp
+from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
 from tillbook.operators import weekdays as wd
+from tillbook.plans import history as hist
 from tillbook.plans import weekly as wk
 from tillbook.sources.tables import load_inputs, shared_dir
 
@@ -264,3 +266,61 @@ def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     last = CFG.as_of
     dates = [last - dt.timedelta(days=14), last - dt.timedelta(days=7), last, last]
     return wk.run_outbox(_inputs(spark, data_dir), outbox_path(spark), dates, CFG)
+
+
+# --- data quality and audits ------------------------------------------------
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.data_quality_summary(_inputs(spark, data_dir), CFG)
+
+
+def duplicate_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.duplicate_lines_audit(_inputs(spark, data_dir).transactions)
+
+
+def orphan_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.orphan_sale_lines(_inputs(spark, data_dir), CFG)
+
+
+def name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.name_drift(_inputs(spark, data_dir), CFG)
+
+
+def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.missing_reports(_inputs(spark, data_dir).reports, CFG)
+
+
+def stock_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _inputs(spark, data_dir)
+    return qa.stock_catalog(i.stocks, i.products)
+
+
+def closing_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.closing_stock_balance(_inputs(spark, data_dir).transactions, CFG)
+
+
+def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.daily_reconciliation(_inputs(spark, data_dir), CFG)
+
+
+# --- many dates in one run --------------------------------------------------
+
+HISTORY_FIRST = dt.date(2023, 3, 6)
+
+
+def kpi_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly KPIs for every Monday of the history, stored one partition per as_of."""
+    rows = hist.kpi_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+    path = os.path.join(shared_dir(spark), "kpi_history")
+    wk.write_partitions(rows, path)
+    cols = ["as_of", "outlet_id", "reported_revenue", "expected_revenue", "customers", "avg_receipt",
+            "baseline_receipt", "revenue_deviation_pct", "receipt_deviation_pct"]
+    return wk.read_partitions(spark, path, cols, hist.mondays(HISTORY_FIRST, CFG.as_of))
+
+
+def top_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.top_products_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+
+
+def band_refresh_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.band_refresh(_inputs(spark, data_dir).reports, HISTORY_FIRST, CFG.as_of, CFG)

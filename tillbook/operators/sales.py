@@ -48,14 +48,14 @@ def line_revenue(price: Column | str = "transaction_product_price", qty: Column
 
 
 def stock_products(stocks: DataFrame, products: DataFrame) -> DataFrame:
-    """``stock_id -> (product_id, product_unit)`` for positions whose product exists.
+    """``stock_id -> (product_id, product_unit, product_name)`` for positions whose product exists.
 
     Repeated stock rows are copies, so one row per ``stock_id`` is kept before
     the join and a copy never multiplies the sale lines.
     """
     positions = stocks.select("stock_id", "product_id").where(F.col("product_id").isNotNull()) \
         .dropDuplicates(["stock_id"])
-    return positions.join(products.select("product_id", "product_unit"), "product_id")
+    return positions.join(products.select("product_id", "product_unit", "product_name"), "product_id")
 
 
 def join_product_unit(transactions: DataFrame, stocks: DataFrame, products: DataFrame) -> DataFrame:
