@@ -21,6 +21,8 @@ from tillbook.operators import kpis as kp
 from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
+from tillbook.operators import sequences as seqs
+from tillbook.operators import sketches as sk
 from tillbook.operators import weekdays as wd
 from tillbook.plans import history as hist
 from tillbook.plans import weekly as wk
@@ -324,3 +326,21 @@ def top_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_refresh_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.band_refresh(_inputs(spark, data_dir).reports, HISTORY_FIRST, CFG.as_of, CFG)
+
+
+# --- sequences and sketches -------------------------------------------------
+
+def receipt_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seqs.receipt_sessions(_inputs(spark, data_dir), CFG)
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seqs.price_change_log(_inputs(spark, data_dir), CFG)
+
+
+def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.distinct_products_approx(_inputs(spark, data_dir), CFG)
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.heavy_hitter_products(_inputs(spark, data_dir), CFG)
