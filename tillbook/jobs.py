@@ -26,6 +26,7 @@ from tillbook.operators import sketches as sk
 from tillbook.operators import weekdays as wd
 from tillbook.plans import history as hist
 from tillbook.plans import weekly as wk
+from tillbook.sources import loads as lds
 from tillbook.sources.tables import load_inputs, shared_dir
 
 CFG = DEFAULT_CONFIG
@@ -344,3 +345,26 @@ def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.heavy_hitter_products(_inputs(spark, data_dir), CFG)
+
+
+# --- loads ------------------------------------------------------------------
+
+LOAD_DATE = CFG.as_of
+
+
+def transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the movements as of ``LOAD_DATE`` into a clean table and a quarantine table."""
+    raw = _inputs(spark, data_dir).transactions
+    root = shared_dir(spark)
+    clean, quarantine = os.path.join(root, "clean_transactions"), os.path.join(root, "quarantine_transactions")
+    lds.load_transactions(raw, clean, quarantine, LOAD_DATE, CFG)
+    return spark.read.parquet(clean).select(*lds.CLEAN_TRANSACTION_COLUMNS)
+
+
+def reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the Z-reports as of ``LOAD_DATE`` into a clean table and a quarantine table."""
+    raw = _inputs(spark, data_dir).reports
+    root = shared_dir(spark)
+    clean, quarantine = os.path.join(root, "clean_reports"), os.path.join(root, "quarantine_reports")
+    lds.load_reports(raw, clean, quarantine, LOAD_DATE, CFG)
+    return spark.read.parquet(clean).select(*lds.CLEAN_REPORT_COLUMNS)

@@ -74,7 +74,7 @@ def summary_text(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFram
 
 def write_partitions(df: DataFrame, path: str, partition: str = "as_of") -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
      .parquet(path))

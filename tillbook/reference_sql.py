@@ -13,7 +13,7 @@ from string import Template
 
 from tillbook.config import DEFAULT_CONFIG
 
-_FOLDERS = [os.path.join(os.path.dirname(__file__), sub) for sub in ("operators", "plans")]
+_FOLDERS = [os.path.join(os.path.dirname(__file__), sub) for sub in ("operators", "plans", "sources")]
 
 
 def names() -> list[str]:
