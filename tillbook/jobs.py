@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_CONFIG
 from tillbook.functions.measures import round_even
 from tillbook.operators import kpis as kp
+from tillbook.operators import models as mdl
 from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
@@ -368,3 +369,13 @@ def reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantine = os.path.join(root, "clean_reports"), os.path.join(root, "quarantine_reports")
     lds.load_reports(raw, clean, quarantine, LOAD_DATE, CFG)
     return spark.read.parquet(clean).select(*lds.CLEAN_REPORT_COLUMNS)
+
+
+# --- learned views ------------------------------------------------------------
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mdl.daily_revenue_forecast(_inputs(spark, data_dir).reports, CFG)
+
+
+def revenue_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mdl.revenue_anomaly_model(_inputs(spark, data_dir), CFG)
