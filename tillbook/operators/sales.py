@@ -58,6 +58,16 @@ def stock_products(stocks: DataFrame, products: DataFrame) -> DataFrame:
     return positions.join(products.select("product_id", "product_unit", "product_name"), "product_id")
 
 
+def one_per_id(lines: DataFrame) -> DataFrame:
+    """One row per ``transaction_id`` (rows sharing an id are identical copies).
+
+    Deduplicating on the id alone lets the optimizer drop every column the
+    caller does not use before the shuffle; deduplicating whole rows would
+    keep them all as grouping keys.
+    """
+    return lines.dropDuplicates(["transaction_id"])
+
+
 def join_product_unit(transactions: DataFrame, stocks: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product and unit through the stock position; lines without either drop out."""
     catalog = stock_products(stocks, products)
@@ -85,7 +95,7 @@ def sales_extract(
         lines = lines.where(within_instants(F.col("transaction_datetime"), first_day, last_day))
     lines = join_product_unit(lines, stocks, products)
     cols = [c for c in SALE_COLUMNS] + [c for c in extra_columns if c not in SALE_COLUMNS]
-    lines = lines.select(*cols).dropDuplicates(["transaction_id"])
+    lines = one_per_id(lines.select(*cols))
     if last_day is not None:
         day = local_date(F.col("transaction_datetime"), cfg.tz)
         lines = lines.withColumn("local_date", day)

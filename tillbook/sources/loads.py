@@ -45,7 +45,7 @@ def split_transactions(raw: DataFrame, load_date: dt.date,
         ("before_earliest_day", day < F.lit(cfg.earliest_valid_day)),
         ("after_load_date", day > F.lit(load_date)),
     ])
-    tagged = rows.withColumn("reason", reason).dropDuplicates(["transaction_id"])
+    tagged = rows.withColumn("reason", reason).distinct()
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_TRANSACTION_COLUMNS)
     quarantine = tagged.where(F.col("reason").isNotNull()).select(*CLEAN_TRANSACTION_COLUMNS, "reason")
     return clean, quarantine

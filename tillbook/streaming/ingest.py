@@ -37,7 +37,11 @@ from tillbook.sources import loads
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table holding one row per ``key``, partitioned by ``partition``."""
+    """A stored table holding one row per ``key``, partitioned by ``partition``.
+
+    Rows that share a key are identical copies, so a batch is reduced to
+    distinct rows before it is merged.
+    """
 
     path: str
     key: str
@@ -58,7 +62,7 @@ class KeyedTable:
         table being written.
         """
         spark = batch.sparkSession
-        rows = batch.dropDuplicates([self.key])
+        rows = batch.distinct()
         stored = self.read(spark)
         if stored is not None:
             rows = rows.join(stored.select(self.partition, self.key), [self.partition, self.key], "left_anti")
