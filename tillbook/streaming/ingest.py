@@ -47,23 +47,27 @@ class KeyedTable:
     key: str
     partition: str
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession, values: list | None = None) -> DataFrame | None:
+        """The stored table, or only its partitions for ``values`` (pruned when the
+        plan is made); None if nothing is stored yet."""
         try:
-            reader = spark.read if schema is None else spark.read.schema(schema)
-            return reader.parquet(self.path)
+            stored = spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        if values is not None:
+            stored = stored.where(F.col(self.partition).isin(values))
+        return stored
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Append the rows of ``batch`` whose key is not stored yet; return them.
 
-        The new rows are checkpointed to the shared folder before the
-        append, so they are computed once and never read back from the
-        table being written.
+        The anti-join on (partition, key) lets Spark prune the stored table to
+        the batch's partitions at run time. The new rows are checkpointed to
+        the shared folder before the append, so they are computed once and
+        never read back from the table being written.
         """
-        spark = batch.sparkSession
         rows = batch.distinct()
-        stored = self.read(spark)
+        stored = self.read(batch.sparkSession)
         if stored is not None:
             rows = rows.join(stored.select(self.partition, self.key), [self.partition, self.key], "left_anti")
         rows = rows.checkpoint(eager=True)
@@ -142,7 +146,7 @@ class DailySales:
         self.lines.merge(lines)
         days = days_of(lines)
         if days:
-            stored = self.lines.read(spark).where(F.col("local_date").isin(days))
+            stored = self.lines.read(spark, days)
             replace_days(daily_sales_of(stored, self.cfg), self.daily_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -173,13 +177,12 @@ class Reconciliation:
         days = [d for d in days if d <= self.cfg.as_of]
         if not days:
             return
-        in_days = F.col("local_date").isin(days)
-        reports = self.reports.read(spark)
-        lines = self.lines.read(spark)
-        day_reports = (reports.where(in_days).groupBy("outlet_id", "local_date")
+        reports = self.reports.read(spark, days)
+        lines = self.lines.read(spark, days)
+        day_reports = (reports.groupBy("outlet_id", "local_date")
                        .agg(sum0("report_revenue").alias("reported_exact"), F.count(F.lit(1)).alias("reports"))
                        if reports is not None else None)
-        day_lines = (lines.where(in_days).groupBy("outlet_id", "local_date")
+        day_lines = (lines.groupBy("outlet_id", "local_date")
                      .agg(sum0(sal.line_revenue()).alias("expected_exact"), F.count(F.lit(1)).alias("lines"))
                      if lines is not None else None)
         if day_reports is None:
@@ -204,11 +207,15 @@ def current_week_totals(rec: Reconciliation, spark: SparkSession) -> DataFrame:
     and sums them per outlet; outlets with a report or a line in the week.
     """
     cfg = rec.cfg
-    week = (F.col("local_date") >= F.lit(cfg.week_start)) & (F.col("local_date") <= F.lit(cfg.as_of))
-    reports = rec.reports.read(spark).where(week).groupBy("outlet_id").agg(
+    days = [cfg.week_start + dt.timedelta(days=i) for i in range(cfg.window_days)]
+    stored_reports, stored_lines = rec.reports.read(spark, days), rec.lines.read(spark, days)
+    reports = (stored_reports.groupBy("outlet_id").agg(
         sum0("report_revenue").alias("reported_exact"), sum0("report_purchases").alias("customers"))
-    lines = rec.lines.read(spark).where(week).groupBy("outlet_id").agg(
-        sum0(sal.line_revenue()).alias("expected_exact"))
+        if stored_reports is not None else
+        spark.createDataFrame([], "outlet_id bigint, reported_exact decimal(28,2), customers bigint"))
+    lines = (stored_lines.groupBy("outlet_id").agg(sum0(sal.line_revenue()).alias("expected_exact"))
+             if stored_lines is not None else
+             spark.createDataFrame([], "outlet_id bigint, expected_exact decimal(35,5)"))
     joined = reports.join(lines, "outlet_id", "full_outer")
     return joined.select(
         "outlet_id",
