@@ -47,17 +47,6 @@ def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     return joined.drop("_pos", *[f"_carry_{v}" for v in values])
 
 
-def with_last_marker(df: DataFrame, keys: list[str], bucket: str, order: list[str], marker: str, out: str) -> DataFrame:
-    """Add ``out``: the latest non-null ``marker`` at or before each row of its sequence."""
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    marked = df.withColumn(out, F.last(marker, ignorenulls=True).over(inner))
-    last = marked.groupBy(*keys, bucket).agg(F.max(marker).alias("_bucket_last"))
-    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(*keys, bucket, F.last("_bucket_last", ignorenulls=True).over(across).alias("_carry"))
-    return (marked.join(carry, [*keys, bucket], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
-
-
 def receipt_sessions(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, gap_seconds: int = 120) -> DataFrame:
     """Receipts per outlet and local day, cut where two lines are more than ``gap_seconds`` apart,
     next to the purchases the day's reports state."""
@@ -78,19 +67,47 @@ def receipt_sessions(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, gap_sec
 
 
 def price_change_log(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Runs of consecutive sale lines at one price, per outlet and exact product name."""
+    """Runs of consecutive sale lines at one price, per outlet and exact product name.
+
+    A run is named by its first line's (time, id). Inside a day bucket the
+    runs that start there are found with ``lag``; one window over per-bucket
+    summaries then says whether each bucket's first line starts a run (its
+    price differs from the previous bucket's last price) and which run is
+    still open when the bucket begins.
+    """
+    keys, order = ["outlet_id", "product_name"], ["transaction_datetime", "transaction_id"]
     lines = (sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg)
              .where(F.col("transaction_datetime").isNotNull() & F.col("transaction_product_name").isNotNull()
                     & F.col("transaction_product_price").isNotNull())
              .select("outlet_id", F.col("transaction_product_name").alias("product_name"), "transaction_id",
                      "transaction_datetime", F.col("transaction_product_price").alias("price"))
              .withColumn("_bucket", F.floor(F.unix_seconds(F.col("transaction_datetime")) / 86400)))
-    keys, order = ["outlet_id", "product_name"], ["transaction_datetime", "transaction_id"]
-    seq = with_previous(lines, keys, "_bucket", order, ["price"])
-    start = F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price"))
-    seq = seq.withColumn("_start", F.when(start, F.struct(*[F.col(c) for c in order])))
-    runs = with_last_marker(seq, keys, "_bucket", order, "_start", "_run")
-    return (runs.groupBy(*keys, "_run")
+    line_key = F.struct(*[F.col(c) for c in order])
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    so_far = inner.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag("price").over(inner)
+    marked = lines.withColumn("_start_in", F.when(prev.isNotNull() & (prev != F.col("price")), line_key))
+    marked = marked.withColumn("_run_in", F.last("_start_in", ignorenulls=True).over(so_far))
+
+    buckets = marked.groupBy(*keys, "_bucket").agg(
+        F.min(F.struct(*[F.col(c) for c in order], F.col("price"))).alias("_first"),
+        F.max(F.struct(*[F.col(c) for c in order], F.col("price"))).alias("_last"),
+        F.max("_start_in").alias("_last_start_in"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    first_key = F.struct(*[F.col("_first")[c].alias(c) for c in order])
+    prev_last_price = F.lag(F.col("_last")["price"]).over(across)
+    buckets = buckets.withColumn(
+        "_opens", prev_last_price.isNull() | (prev_last_price != F.col("_first")["price"]))
+    buckets = buckets.withColumns({
+        "_first_key": first_key,
+        "_latest": F.coalesce(F.col("_last_start_in"), F.when(F.col("_opens"), first_key)),
+    })
+    buckets = buckets.withColumn(
+        "_carry", F.last("_latest", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    stitched = marked.join(buckets.select(*keys, "_bucket", "_opens", "_first_key", "_carry"),
+                           [*keys, "_bucket"])
+    run = F.coalesce(F.col("_run_in"), F.when(F.col("_opens"), F.col("_first_key")), F.col("_carry"))
+    return (stitched.withColumn("_run", run).groupBy(*keys, "_run")
             .agg(F.min("transaction_datetime").alias("valid_from"), F.max("transaction_datetime").alias("valid_to"),
                  F.first("price").alias("price"), F.count(F.lit(1)).alias("lines"))
             .select(*keys, "valid_from", "valid_to", "price", "lines"))
