@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.operators import sales as sal
-from tillbook.sources.tables import Inputs
+from tillbook.sources.tables import Inputs, shared_dir
 
 
 def distinct_products_approx(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:
@@ -28,6 +28,7 @@ def distinct_products_approx(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG,
 
 def heavy_hitter_products(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, share: float = 0.001) -> DataFrame:
     """Product names holding at least ``share`` of all named sale lines, with their line counts."""
+    shared_dir(inputs.transactions.sparkSession)
     lines = sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg)
     counts = (lines.where(F.col("transaction_product_name").isNotNull())
               .groupBy(F.col("transaction_product_name").alias("product_name"))

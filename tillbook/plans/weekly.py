@@ -21,7 +21,7 @@ from tillbook.operators import kpis as kp
 from tillbook.operators import sales as sal
 from tillbook.operators import summary as sm
 from tillbook.operators import weekdays as wd
-from tillbook.sources.tables import Inputs
+from tillbook.sources.tables import Inputs, shared_dir
 
 REPORT_COLUMNS = [
     "outlet_id", "as_of", "reported_revenue", "expected_revenue", "customers", "avg_receipt",
@@ -100,6 +100,7 @@ def run_weekly(inputs: Inputs, outbox: str, cfg: ReportConfig = DEFAULT_CONFIG)
     The report is checkpointed to the shared folder first, so the message rows
     written to the outbox are the same rows that are returned.
     """
+    shared_dir(inputs.reports.sparkSession)
     report = weekly_report(inputs, cfg).checkpoint(eager=True)
     publish_outbox(report, outbox)
     return report

@@ -33,6 +33,7 @@ from tillbook.functions.timecols import local_date
 from tillbook.operators import quality as qa
 from tillbook.operators import sales as sal
 from tillbook.sources import loads
+from tillbook.sources.tables import shared_dir
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,7 @@ class KeyedTable:
         the shared folder before the append, so they are computed once and
         never read back from the table being written.
         """
+        shared_dir(batch.sparkSession)
         rows = batch.distinct()
         stored = self.read(batch.sparkSession)
         if stored is not None:
@@ -142,6 +144,7 @@ class DailySales:
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).checkpoint(eager=True)
         self.lines.merge(lines)
         days = days_of(lines)
@@ -163,11 +166,13 @@ class Reconciliation:
         self.stocks, self.products, self.cfg = stocks, products, cfg
 
     def merge_lines(self, batch: DataFrame) -> None:
+        shared_dir(batch.sparkSession)
         lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).checkpoint(eager=True)
         self.lines.merge(lines)
         self.refresh(batch.sparkSession, days_of(lines))
 
     def merge_reports(self, batch: DataFrame) -> None:
+        shared_dir(batch.sparkSession)
         rows = batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz)) \
             .checkpoint(eager=True)
         self.reports.merge(rows)
