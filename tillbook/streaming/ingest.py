@@ -157,23 +157,34 @@ class DailySales:
 
 
 class Reconciliation:
-    """Daily reported against expected revenue, fed by two independent batch sources."""
+    """Daily reported against expected revenue, fed by two independent batch sources.
 
-    def __init__(self, root: str, stocks: DataFrame, products: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG):
+    Only days up to ``as_of`` are kept (and, with ``first_day``, only days
+    from it on); rows outside are ignored before anything is stored.
+    """
+
+    def __init__(self, root: str, stocks: DataFrame, products: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                 first_day: dt.date | None = None):
         self.lines = KeyedTable(f"{root}/sale_lines", "transaction_id", "local_date")
         self.reports = KeyedTable(f"{root}/reports", "report_id", "local_date")
         self.target = f"{root}/reconciliation"
-        self.stocks, self.products, self.cfg = stocks, products, cfg
+        self.stocks, self.products, self.cfg, self.first_day = stocks, products, cfg, first_day
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("local_date") <= F.lit(self.cfg.as_of))
+        if self.first_day is not None:
+            rows = rows.where(F.col("local_date") >= F.lit(self.first_day))
+        return rows
 
     def merge_lines(self, batch: DataFrame) -> None:
         shared_dir(batch.sparkSession)
-        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).checkpoint(eager=True)
+        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg)).checkpoint(eager=True)
         self.lines.merge(lines)
         self.refresh(batch.sparkSession, days_of(lines))
 
     def merge_reports(self, batch: DataFrame) -> None:
         shared_dir(batch.sparkSession)
-        rows = batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz)) \
+        rows = self._in_range(batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz))) \
             .checkpoint(eager=True)
         self.reports.merge(rows)
         self.refresh(batch.sparkSession, days_of(rows))
