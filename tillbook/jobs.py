@@ -330,6 +330,11 @@ def band_refresh_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.band_refresh(_inputs(spark, data_dir).reports, HISTORY_FIRST, CFG.as_of, CFG)
 
 
+def weekly_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly message rows of every outlet for every Monday of the history, in one run."""
+    return hist.weekly_report_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+
+
 # --- sequences and sketches -------------------------------------------------
 
 def receipt_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,8 +133,9 @@ def filter_weight_unit(sales: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) ->
     return sales.where(F.col("product_unit") == F.lit(cfg.weight_unit))
 
 
-def product_week_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One aggregate per outlet and exact product name for the week.
+def product_week_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                        keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
+    """One aggregate per ``keys`` (an outlet) and exact product name for the week.
 
     ``revenue`` sums the lines; ``quantity`` sums the weight-unit lines and
     ``weight_lines`` counts them, so a name with no weight line can be told
@@ -146,7 +147,7 @@ def product_week_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG)
     is_weight = F.col("product_unit") == F.lit(cfg.weight_unit)
     return (
         prepared
-        .groupBy("outlet_id", F.col("transaction_product_name").alias("product_name"))
+        .groupBy(*keys, F.col("transaction_product_name").alias("product_name"))
         .agg(
             sum0("revenue").alias("revenue"),
             sum0(F.when(is_weight, F.col("product_qty"))).alias("quantity"),

@@ -17,12 +17,20 @@ SERIES_TYPE = ("array<struct<position:int,weekday:string,current_revenue:double,
                "previous_revenue:double,q025:double,q975:double>>")
 
 
-def _fold(ranking: DataFrame, value: str, unit: str, out: str) -> DataFrame:
-    """One text per outlet: 'RANK NAME VALUE UNIT\\n' lines in rank order."""
+def _fold(ranking: DataFrame, value: str, unit: str, out: str, keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
+    """One text per ``keys`` (an outlet): 'RANK NAME VALUE UNIT\\n' lines in rank order."""
     line = F.concat(F.col("rank").cast("string"), F.lit(" "), html_escape(F.col("product_name")), F.lit(" "),
                     F.col(value).cast("string"), F.lit(f" {unit}\n"))
     lines = F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("line"))))
-    return ranking.groupBy("outlet_id").agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias(out))
+    return ranking.groupBy(*keys).agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias(out))
+
+
+def ranking_texts(top_revenue: DataFrame, top_quantity: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                  keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
+    """Both rankings as message lines per ``keys`` with at least one ranked name; null when one is empty."""
+    rev = _fold(top_revenue, "revenue", cfg.labels.currency, "top_revenue", keys)
+    qty = _fold(top_quantity, "quantity", cfg.labels.weight, "top_quantity", keys)
+    return rev.join(qty, list(keys), "full_outer")
 
 
 def ranking_text_from(week_outlets: DataFrame, top_revenue: DataFrame, top_quantity: DataFrame,
@@ -62,8 +70,8 @@ def caption(kpis_and_text: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Col
     )
 
 
-def series_from(comparison: DataFrame) -> DataFrame:
-    """Per outlet, its weekday comparison rows as one array ordered by position."""
+def series_from(comparison: DataFrame, keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
+    """Per ``keys`` (an outlet), its weekday comparison rows as one array ordered by position."""
     item = F.struct("position", "weekday", "current_revenue", "previous_revenue", "q025", "q975")
-    return (comparison.groupBy("outlet_id")
+    return (comparison.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(item)).cast(SERIES_TYPE).alias("series")))

@@ -53,14 +53,20 @@ def weekly_report(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     kpis = kp.kpis_from(kp.report_kpis(inputs.reports, cfg), expected)
     text = sm.ranking_text_from(expected, top_rev, top_qty, cfg)
     series = sm.series_from(wd.weekday_comparison(inputs.reports, cfg))
-    rows = kpis.join(text, "outlet_id", "left").join(series, "outlet_id", "left")
+    return assemble_report(kpis.withColumn("as_of", F.lit(cfg.as_of)), text, series, ("outlet_id",), cfg)
+
+
+def assemble_report(kpis: DataFrame, text: DataFrame, series: DataFrame, keys: tuple[str, ...],
+                    cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Message rows: one per row of ``kpis`` (which has ``as_of``), with the ranking
+    texts and chart series joined on ``keys``; an outlet without them gets empty ones."""
+    rows = kpis.join(text, list(keys), "left").join(series, list(keys), "left")
     rows = rows.withColumns({
         "top_revenue": F.coalesce("top_revenue", F.lit("")),
         "top_quantity": F.coalesce("top_quantity", F.lit("")),
         "series": F.coalesce("series", F.array().cast(sm.SERIES_TYPE)),
     })
     rows = rows.withColumns({
-        "as_of": F.lit(cfg.as_of),
         "caption": sm.caption(rows, cfg),
         "parse_mode": F.lit(cfg.labels.parse_mode),
     })
