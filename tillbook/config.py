@@ -59,6 +59,8 @@ class ReportConfig:
     tz: str = "Europe/Chisinau"
     sale_type: str = "balance"
     weight_unit: str = "кг"
+    # Units as the catalog spells them: kilogram, piece, pack.
+    known_units: tuple[str, ...] = ("кг", "шт", "уп")
     pack_rules: tuple[PackRule, ...] = (CHEVRE_PACKS,)
     window_days: int = 7
     top_k: int = 5

@@ -290,6 +290,11 @@ def name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.name_drift(_inputs(spark, data_dir), CFG)
 
 
+def unit_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog units spelled unlike a known unit, with the sale lines they keep out of the weight ranking."""
+    return qa.unit_spelling_audit(_inputs(spark, data_dir), CFG)
+
+
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.missing_reports(_inputs(spark, data_dir).reports, CFG)
 

@@ -8,7 +8,7 @@ size-checked broadcast or a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
@@ -171,3 +171,42 @@ def reconcile(day_reports: DataFrame, day_lines: DataFrame) -> DataFrame:
 def daily_reconciliation(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per outlet and local day: reported takings against price x quantity of the day's lines."""
     return reconcile(daily_reports(inputs.reports, cfg), daily_lines(inputs, cfg))
+
+
+def folded_unit(unit: Column) -> Column:
+    """A unit with all white space removed and lower-cased."""
+    return F.lower(F.regexp_replace(unit, r"\s+", ""))
+
+
+def unit_spelling_audit(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Products whose unit is not spelled as a known unit, with their sale lines up to ``as_of``.
+
+    ``known_unit`` is the known unit the spelling equals once spaces are
+    removed and case is folded (null if none). ``weight_lines_lost`` counts
+    the sale lines that, after the pack rules, carry a spelling of the weight
+    unit other than the exact one, so the weight ranking leaves them out.
+    Only the variant products' stock positions take part in the join, so the
+    sale lines are cut to theirs before they are deduplicated.
+    """
+    unit = F.col("product_unit")
+    match = F.lit(None).cast("string")
+    for known in reversed(cfg.known_units):
+        match = F.when(folded_unit(unit) == F.lit(known.lower()), F.lit(known)).otherwise(match)
+    variants = (inputs.products.where(unit.isNotNull() & ~unit.isin(list(cfg.known_units)))
+                .select("product_id", "product_name", "product_unit", match.alias("known_unit")))
+
+    lines = sal.sales_extract(inputs.transactions, inputs.stocks, variants, cfg, None, cfg.as_of, ("product_id",))
+    lines = sal.normalize_pack_units(lines.withColumn("revenue", sal.line_revenue()), cfg)
+    lost = (unit != F.lit(cfg.weight_unit)) & (folded_unit(unit) == F.lit(cfg.weight_unit.lower()))
+    per_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        sum0("revenue").alias("revenue"),
+        F.count(F.when(lost, F.lit(1))).alias("weight_lines_lost"),
+    )
+    joined = variants.join(per_product, "product_id", "left")
+    return joined.select(
+        "product_id", "product_name", "product_unit", "known_unit",
+        F.coalesce("sale_lines", F.lit(0)).cast("bigint").alias("sale_lines"),
+        round_even(F.coalesce("revenue", F.lit(0)), 2).alias("revenue"),
+        F.coalesce("weight_lines_lost", F.lit(0)).cast("bigint").alias("weight_lines_lost"),
+    )
