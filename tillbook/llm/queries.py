@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import byte_bpe, language_id, packing, passages, quality, secret_scan, simhash
+from tillbook.llm import (byte_bpe, language_id, nearest, packing, passages, quality, secret_scan, simhash,
+                          top_scores)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +105,14 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th one, by a graph index over all."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest.search_index(nearest.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest integer inner products of every 50th vector with all others."""
+    return top_scores.exact_top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
