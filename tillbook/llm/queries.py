@@ -7,12 +7,15 @@ The folder of tokenizer files is taken from ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import (byte_bpe, language_id, nearest, packing, passages, quality, secret_scan, simhash,
+from tillbook.llm import (byte_bpe, chat, language_id, nearest, packing, passages, quality, secret_scan, simhash,
                           top_scores)
 
 
@@ -116,3 +119,45 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest integer inner products of every 50th vector with all others."""
     return top_scores.exact_top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of all conversations, read back from their formatted text.
+
+    ``turns_sha256`` covers every role and text, ``loss_sha256`` the texts under
+    the loss mask, ``formatted_chars`` the formatted text.
+    """
+    parts = chat.format_trees(chat.as_chains(conversations))
+    kind = parts.schema["tree_id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parts arrive in order; a conversation is never held as a whole."""
+        conversation, turns, loss, counts, names = None, None, None, None, []
+
+        def done() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(
+                (conversation, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]), names)],
+                ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+        for batch in batches:
+            names = [batch.column(0).type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            for part in batch.to_pylist():
+                if turns is None or part["tree_id"] != conversation:
+                    if turns is not None:
+                        yield done()
+                    conversation, turns, loss, counts = part["tree_id"], hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+                text = part["text"]
+                for role, said in chat.parse(text):
+                    turns.update(f"{role}\n{said}\n".encode())
+                    counts[0] += 1
+                for span in part["loss"]:
+                    said = chat.unescape(text[span["start"]:span["end"]])
+                    loss.update(said.encode())
+                    counts[1] += len(said)
+                counts[2] += len(text)
+        if turns is not None:
+            yield done()
+
+    return parts.repartition("tree_id").sortWithinPartitions("tree_id", "part").mapInArrow(
+        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                "formatted_chars long")
