@@ -88,20 +88,24 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     nodes = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(
         F.min(F.struct("tree_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))).alias("own")
     ).select("message_id", "own.*")
-    parents = nodes.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     # ``up``: the ancestor 2^n steps above; ``total`` and ``length`` cover the messages below it.
-    state = nodes.join(parents, "parent_id", "left").select(
+    # A root looks up itself, so that roots don't all meet at a null key.
+    known = nodes.select(F.col("message_id").alias("above"))
+    state = nodes.withColumn("above", F.coalesce("parent_id", "message_id")).join(
+        known.withColumn("known", F.lit(True)), "above", "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"),
         F.col("score").alias("total"), F.lit(1).cast("long").alias("length")).checkpoint()
     steps: list[DataFrame] = []
     most = state.count()
     while 1 << len(steps) <= most and not state.where("up IS NOT NULL").isEmpty():
-        steps.append(state.where("up IS NOT NULL").select(F.col("message_id").alias("node"), "up"))
+        below = state.where("up IS NOT NULL")
+        steps.append(below.select(F.col("message_id").alias("node"), "up"))
         above = state.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
                              F.col("length").alias("longer"))
-        state = state.join(above, "up", "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")).checkpoint()
+        risen = below.join(above, "up").select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("length") + F.col("longer")).alias("length"))
+        state = state.where("up IS NULL").union(risen).checkpoint()
     leaves = state.where("up IS NULL")
     if steps:
         leaves = leaves.join(steps[0].select(F.col("up").alias("message_id")), "message_id", "left_anti")
