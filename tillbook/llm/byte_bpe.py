@@ -21,10 +21,11 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.chunks import distinct_chunks, gather, list_array, one_array
+from tillbook.llm.chunks import distinct_chunks, gather, list_array, one_array, slices, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int32).max
+_SLICE_BYTES, _SLICE_TOKENS = 6 << 20, 2 << 20  # worked on at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -228,7 +229,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return merges(ranks_path, pattern).encode(texts)
+        own, texts = merges(ranks_path, pattern), one_array(texts)
+        parts = [own.encode(texts.slice(a, b - a)) for a, b in slices(text_bytes(texts), _SLICE_BYTES)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return docs.withColumn(out, ids(F.coalesce(F.col(text), F.lit(""))))
 
@@ -241,7 +244,9 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decod
     """
     @F.arrow_udf("binary")
     def data(tokens: pa.Array) -> pa.Array:
-        return merges(ranks_path, pattern).decode(tokens)
+        own, tokens = merges(ranks_path, pattern), one_array(tokens)
+        parts = [own.decode(tokens.slice(a, b - a)) for a, b in slices(np.diff(tokens.offsets), _SLICE_TOKENS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return docs.withColumn(out, data(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 

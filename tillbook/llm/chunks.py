@@ -8,6 +8,7 @@ each distinct chunk has to be tokenized only once for a whole batch of texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,24 @@ def gather(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[
     return values[take], ends
 
 
+def text_bytes(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+
+
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows so that no slice of several rows adds up to over ``most``.
+
+    What is worked out for a slice is many times its input, so this bounds memory.
+    """
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield start, end
+        start = end
+
+
 def distinct_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Cut texts into chunks: a chunk number per piece, each text's offsets, the chunks.
 

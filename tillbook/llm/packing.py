@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,9 +28,10 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tillbook.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-from tillbook.llm.chunks import distinct_chunks, gather
+from tillbook.llm.chunks import distinct_chunks, gather, slices, text_bytes
 
-_MOST_KNOWN = 300_000  # chunks, some 60 MB
+_MOST_KNOWN = 200_000  # chunks, some 25 MB
+_SLICE_BYTES = 2 << 20  # of text that is tokenized at once
 _UNCOMMON = re.compile("[^\x00-ɏ]")
 
 
@@ -42,13 +44,18 @@ class ChunkTokenizer:
 
     def __init__(self, tokenizer_json: str, ranks: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.full = Tokenizer.from_file(tokenizer_json)
-        self.full.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer_json = tokenizer_json
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks),
                                       special_tokens={})
-        self.known: dict[str, list[int]] = {}  # kept between batches, as long as there is room
+        self.known: dict[str, bytes] = {}  # kept between batches, as long as there is room
 
-    def ids(self, chunk: str) -> list[int]:
+    @cached_property
+    def full(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.tokenizer_json)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        return tokenizer
+
+    def ids(self, chunk: str) -> bytes:
         known = self.known.get(chunk)
         if known is not None:
             return known
@@ -56,6 +63,7 @@ class ChunkTokenizer:
             ids = self.fast.encode_ordinary(chunk)
         else:
             ids = self.full.encode(chunk, add_special_tokens=False).ids
+        ids = array("I", ids).tobytes()
         if len(self.known) < _MOST_KNOWN:
             self.known[chunk] = ids
         return ids
@@ -65,8 +73,8 @@ class ChunkTokenizer:
         codes, offsets, chunks = distinct_chunks(texts)
         lists = [self.ids(c) for c in chunks]
         starts = np.zeros(len(lists) + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)), out=starts[1:])
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(starts[-1]))
+        np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)) // 4, out=starts[1:])
+        flat = np.frombuffer(b"".join(lists), np.uint32)
         ids, ends = gather(flat, starts, codes)
         return ids, ends[offsets]
 
@@ -205,8 +213,8 @@ def pack(docs: DataFrame, tokenizer_json: str, ranks: str, doc_id: str = "doc_id
         arrow_id = None
         for batch in batches:
             arrow_id = batch.column(0).type
-            # Some rows at a time, so that memory doesn't follow the batch.
-            for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
+            for start, end in slices(text_bytes(batch.column(1)), _SLICE_BYTES):
+                part = batch.slice(start, end - start)
                 ids, offsets = tokenizer.encode(part.column(1))
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))

@@ -28,6 +28,7 @@ from tillbook.llm.chunks import gather, one_array
 GROUP = 3  # words whose hashes compete to be the minimiser
 _BLOCK_BYTES = 2 << 20  # of text that is hashed at once
 _SHARED_BYTES = 12 << 20  # of text whose equal strings are sent once
+_WORDS_AT_ONCE = 1 << 16  # whose bytes are hashed together
 _BUCKET_BYTES = 8 << 20  # of strings, on average
 
 _RNG = np.random.default_rng(7)
@@ -62,10 +63,15 @@ class Words:
         self.line = np.cumsum(last) - last
         self.first = np.concatenate([[0], np.flatnonzero(last) + 1])  # each line's first word
         lengths = self.ends - self.starts + 1
-        place = np.arange(len(raw)) - np.repeat(self.starts, lengths)
-        codes = _BYTE_CODES[raw]
-        codes *= _powers(_STEP, int(lengths.max()))[place]
-        self.hashes = _mixed(np.add.reduceat(codes, self.starts))
+        powers = _powers(_STEP, int(lengths.max()))
+        self.hashes = np.empty(len(lengths), np.uint64)
+        for a in range(0, len(lengths), _WORDS_AT_ONCE):
+            b = min(a + _WORDS_AT_ONCE, len(lengths))
+            first = self.starts[a]
+            codes = _BYTE_CODES[raw[first:self.ends[b - 1] + 1]]
+            codes *= powers[np.arange(len(codes)) - np.repeat(self.starts[a:b] - first, lengths[a:b])]
+            self.hashes[a:b] = np.add.reduceat(codes, self.starts[a:b] - first)
+        self.hashes = _mixed(self.hashes)
 
     def runs(self, n: int, step: np.uint64) -> np.ndarray:
         """A hash of each run of ``n`` words, by its first word."""
