@@ -56,6 +56,26 @@ class _Shapes(dict):
         return shape
 
 
+class Tokens:
+    """The bytes of every token, for decoding."""
+
+    def __init__(self, path: str) -> None:
+        ranks = read_ranks(path)
+        by_id = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            by_id[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(by_id), np.uint8)
+        self.token_offsets = np.concatenate([[0], np.cumsum([len(t) for t in by_id])])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        ids = one_array(ids)
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        flat = ids.flatten().to_numpy().astype(np.int64)
+        data, ends = gather(self.token_bytes, self.token_offsets, flat)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [
+            None, pa.py_buffer(ends[offsets - offsets[0]].astype(np.int32)), pa.py_buffer(data)])
+
+
 class Merges:
     """A vocabulary with, for each pair of tokens that can merge, the merged token."""
 
@@ -81,11 +101,6 @@ class Merges:
         self.bytes_of = np.zeros(256, np.int32)
         for i in range(256):
             self.bytes_of[i] = self.ranks[bytes([i])]
-        by_id = [b""] * self.size
-        for token, rank in self.ranks.items():
-            by_id[rank] = token
-        self.token_bytes = np.frombuffer(b"".join(by_id), np.uint8)
-        self.token_offsets = np.concatenate([[0], np.cumsum([len(t) for t in by_id])])
 
     def pieces(self, chunk: str) -> list[str]:
         """The pieces that the split pattern finds in a chunk."""
@@ -104,17 +119,18 @@ class Merges:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         n = int(lengths.sum())
         ends = np.cumsum(lengths)
-        word = np.repeat(np.arange(len(words)), lengths)
-        ids = np.append(self.bytes_of[np.frombuffer(b"".join(words), np.uint8)], 0)
-        after = np.arange(1, n + 2)
-        before = np.arange(-1, n)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        ids = np.append(self.bytes_of[np.frombuffer(b"".join(words), np.uint8)], np.int32(0))
+        after = np.arange(1, n + 2, dtype=np.int32)
+        before = np.arange(-1, n, dtype=np.int32)
         after[ends - 1] = n  # n stands for "no neighbour"
         before[ends - lengths] = n
-        before = np.append(before, n)
+        before = np.append(before, np.int32(n))
         there = np.ones(n + 1, bool)
         pair = np.full(n + 1, _NONE, np.int32)  # what a position and the next one merge into
-        inner = np.flatnonzero(after[:n] < n)
-        pair[inner] = self.lookup(ids[inner], ids[after[inner]])
+        inner = np.flatnonzero(after[:n] < n).astype(np.int32)
+        for part in np.array_split(inner, len(inner) // 500_000 + 1):
+            pair[part] = self.lookup(ids[part], ids[after[part]])
         marked = np.zeros(n + 1, bool)
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
@@ -205,20 +221,17 @@ class Merges:
         out, ends = gather(chunk_ids, chunk_offsets, codes)
         return list_array(out, ends[text_offsets])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        ids = one_array(ids)
-        offsets = ids.offsets.to_numpy().astype(np.int64)
-        flat = ids.flatten().to_numpy().astype(np.int64)
-        data, ends = gather(self.token_bytes, self.token_offsets, flat)
-        return pa.Array.from_buffers(pa.binary(), len(ids), [
-            None, pa.py_buffer(ends[offsets - offsets[0]].astype(np.int32)), pa.py_buffer(data)])
-
 
 @lru_cache(maxsize=2)
 def merges(path: str, pattern: str) -> Merges:
     return Merges(path, pattern)
 
 
+@lru_cache(maxsize=2)
+def tokens(path: str) -> Tokens:
+    return Tokens(path)
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the token ids of every whole text as the array column ``out``.
@@ -236,16 +249,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids
     return docs.withColumn(out, ids(F.coalesce(F.col(text), F.lit(""))))
 
 
-def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids in column ``ids`` stand for.
 
     A null array gives empty bytes, like an empty one.
     """
     @F.arrow_udf("binary")
-    def data(tokens: pa.Array) -> pa.Array:
-        own, tokens = merges(ranks_path, pattern), one_array(tokens)
-        parts = [own.decode(tokens.slice(a, b - a)) for a, b in slices(np.diff(tokens.offsets), _SLICE_TOKENS)]
+    def data(lists: pa.Array) -> pa.Array:
+        own, lists = tokens(ranks_path), one_array(lists)
+        parts = [own.decode(lists.slice(a, b - a)) for a, b in slices(np.diff(lists.offsets), _SLICE_TOKENS)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return docs.withColumn(out, data(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
