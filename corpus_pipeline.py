@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import language_id, packing, passages, secret_scan, simhash
-from tillbook.llm.queries import read, tokenizer_file
+from tillbook.llm.queries import read, tokenizer_file, use_small_batches
 from tillbook.sources.tables import shared_dir
 
 
@@ -27,6 +27,7 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any recognisable language: null texts and those without a letter."""
+    use_small_batches(spark)
     found = language_id.identify(docs, language_id.fit(docs), out="_language")
     return found.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 

@@ -23,6 +23,21 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with the session set up for long texts."""
+    use_small_batches(spark)
+    return read(spark, data_dir, "documents")
+
+
+def use_small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand Python at most ``rows`` rows at a time from now on.
+
+    Spark's own limit of 10,000 is meant for short rows. With whole documents, a
+    batch takes some 30 MB several times over in each worker and the executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -34,7 +49,7 @@ def _joined(items: Column) -> Column:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    encoded = byte_bpe.encode(read_texts(spark, data_dir).select("doc_id", "text"), ranks)
     both = byte_bpe.decode(encoded.select("doc_id", "ids"), ranks)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(byte_bpe.ids_text(F.col("ids")), 256).alias("ids_sha256"),
@@ -43,7 +58,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 1024 tokens."""
-    pieces = packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+    pieces = packing.pack(read_texts(spark, data_dir), tokenizer_file("byte_bpe_50k.json"),
                           tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window", "step_group")
@@ -51,7 +66,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document loses because their passage repeats somewhere."""
-    docs = passages.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = passages.remove_repeats(read_texts(spark, data_dir).select("doc_id", "text"))
     return docs.select("doc_id", "passages.n_words", "passages.n_removed",
                        F.sha2("passages.kept", 256).alias("kept_sha256"))
 
@@ -62,7 +77,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     The quarter marked ``held_out`` took no part in the learning and shows how
     well the model does.
     """
-    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_texts(spark, data_dir).select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language_id.fit(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
@@ -71,7 +86,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and its group of near duplicates."""
-    found = simhash.near_duplicates(read(spark, data_dir, "documents"))
+    found = simhash.near_duplicates(read_texts(spark, data_dir))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -82,7 +97,7 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     grade 1 or better, ``p_good`` that of grade 2; ``selected`` marks documents
     that are more likely good than not.
     """
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     rated = docs.join(read(spark, data_dir, "labels").select("doc_id", rating.alias("grade")), "doc_id")
     graded = quality.grade(docs, quality.fit(rated))
@@ -94,7 +109,7 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials, with counts by kind."""
-    found = secret_scan.scan(read(spark, data_dir, "documents"))
+    found = secret_scan.scan(read_texts(spark, data_dir))
     base = [name for name, _, _ in secret_scan.KINDS[:secret_scan.BASE_KINDS]]
 
     def listed(spans: Column) -> Column:
