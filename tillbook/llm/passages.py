@@ -27,9 +27,9 @@ from tillbook.llm.chunks import gather, one_array
 
 GROUP = 3  # words whose hashes compete to be the minimiser
 _BLOCK_BYTES = 2 << 20  # of text that is hashed at once
-_SHARED_BYTES = 12 << 20  # of text whose equal strings are sent once
+_SHARED_BYTES = 6 << 20  # of text whose equal strings are sent once
 _WORDS_AT_ONCE = 1 << 16  # whose bytes are hashed together
-_BUCKET_BYTES = 8 << 20  # of strings, on average
+_BUCKET_BYTES = 4 << 20  # of strings, on average
 
 _RNG = np.random.default_rng(7)
 _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

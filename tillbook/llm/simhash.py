@@ -72,7 +72,8 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3, out
         found = np.fromiter((fingerprint(t.as_py(), shingle) for t in one_array(texts)), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
-    return docs.withColumn(out, prints(F.coalesce(F.col(text), F.lit(""))))
+    # Else Spark would work them out again for every filter on them.
+    return docs.withColumn(out, prints.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))))
 
 
 class _Tree:
@@ -198,9 +199,11 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """
     found = near_duplicates(docs, doc_id, text, shingle, radius).checkpoint()
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    own = F.col(doc_id).eqNullSafe(F.col("component_id"))
+    if first.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(first.select("component_id"), own, "left_semi")
+    # Rows of a repeated id are told apart by their fingerprints, which takes reading them again.
     chosen = first.groupBy("component_id").agg(F.min("fingerprint").alias("_chosen"))
-    same = F.col(doc_id).eqNullSafe(F.col("component_id")) & (F.col("_print") == F.col("_chosen"))
-    kept = with_fingerprints(docs, text, shingle, "_print").join(chosen, same, "left_semi")
-    if not first.groupBy("doc_id", "fingerprint").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates([doc_id, "_print"])  # only for repeated ids: it moves whole texts
-    return kept.drop("_print")
+    marked = with_fingerprints(docs, text, shingle, "_print")
+    kept = marked.join(chosen, own & (F.col("_print") == F.col("_chosen")), "left_semi")
+    return kept.dropDuplicates([doc_id, "_print"]).drop("_print")
