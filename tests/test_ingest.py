@@ -89,3 +89,41 @@ def ingest_root(spark):
 def test_missing_columns_are_rejected(spark):
     with pytest.raises(ValueError):
         conform(spark.createDataFrame([(1,)], "x int"), TRANSACTIONS)
+
+
+def test_merge_reads_only_the_days_of_the_batch(spark, dims):
+    table = ingest.KeyedTable(f"{tempfile.mkdtemp(prefix='keyed-', dir=ingest_root(spark))}/lines", "transaction_id",
+                              "local_date")
+    day = dt.date(2025, 1, 15)
+    lines = ingest.sale_lines_of(frame(spark, range(len(LINES))), *dims)
+    assert len(table.merge(lines)) > 1
+    assert table.merge(lines.where(lines.local_date == day)) == [day]
+    assert table.read(spark).count() == lines.dropDuplicates(["transaction_id"]).count()
+    stored = table.read(spark, [day])
+    scan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "2025-01-15" in scan.split("PartitionFilters")[1]
+    assert {r.local_date for r in stored.collect()} == {day}
+
+
+def test_unreadable_table_is_not_taken_for_an_empty_one(spark):
+    root = tempfile.mkdtemp(prefix="broken-", dir=ingest_root(spark))
+    table = ingest.KeyedTable(root, "transaction_id", "local_date")
+    assert table.read(spark) is None
+    with open(f"{root}/part-0.parquet", "wb") as f:  # deliberately not a Parquet file
+        f.write(b"not a table" * 9)
+    with pytest.raises(Exception):
+        table.read(spark)
+
+
+def test_load_for_an_earlier_date_leaves_nothing_of_a_later_one(spark):
+    root = tempfile.mkdtemp(prefix="load-", dir=ingest_root(spark))
+    raw = frame(spark, range(len(LINES)))
+    found = []
+    for name, load_date in (("later", dt.date(2025, 2, 24)), ("earlier", dt.date(2025, 1, 14)), ("again", dt.date(2025, 1, 14))):
+        loads.load_transactions(raw, f"{root}/{name}/clean", f"{root}/{name}/quarantine", load_date)
+        found.append([{r.transaction_id for r in spark.read.parquet(f"{root}/{name}/{part}").collect()}
+                      for part in ("clean", "quarantine")])
+    assert found[1] == found[2] and found[1][0] < found[0][0]
+    assert all(not clean & bad and clean | bad == set(range(1, 10)) for clean, bad in found)
+    with pytest.raises(Exception):  # a stored table is never overwritten
+        loads.load_transactions(raw, f"{root}/later/clean", f"{root}/later/quarantine", dt.date(2025, 1, 14))

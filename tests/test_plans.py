@@ -26,6 +26,11 @@ def test_week_bound_and_type_reach_the_scan(spark, data_dir):
     assert "EqualTo(transaction_type,balance)" in plan
 
 
+def test_report_time_bound_reaches_the_scan(spark, data_dir):
+    plan = plan_of(jobs.previous_week(spark, data_dir))
+    assert "GreaterThanOrEqual(report_datetime" in plan and "LessThan(report_datetime" in plan
+
+
 def test_unused_columns_are_not_read(spark, data_dir):
     plan = plan_of(jobs.weekly_kpis(spark, data_dir))
     assert "balance_after" not in plan

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG
-from tillbook.functions.measures import round_even
+from tillbook.functions.timecols import local_date
 from tillbook.operators import kpis as kp
 from tillbook.operators import models as mdl
 from tillbook.operators import quality as qa
@@ -314,30 +315,39 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- many dates in one run --------------------------------------------------
 
-HISTORY_FIRST = dt.date(2023, 3, 6)
+def history_first(reports: DataFrame) -> dt.date:
+    """The first Monday from the earliest report on; ``as_of`` if there is no report up to it."""
+    first = reports.agg(F.min(local_date(F.col("report_datetime"), CFG.tz))).first()[0]
+    first = min(first or CFG.as_of, CFG.as_of)
+    return first + dt.timedelta(days=-first.weekday() % 7)
 
 
 def kpi_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly KPIs for every Monday of the history, stored one partition per as_of."""
-    rows = hist.kpi_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+    inputs = _inputs(spark, data_dir)
+    first = history_first(inputs.reports)
+    rows = hist.kpi_history(inputs, first, CFG.as_of, CFG)
     path = os.path.join(shared_dir(spark), "kpi_history")
     wk.write_partitions(rows, path)
     cols = ["as_of", "outlet_id", "reported_revenue", "expected_revenue", "customers", "avg_receipt",
             "baseline_receipt", "revenue_deviation_pct", "receipt_deviation_pct"]
-    return wk.read_partitions(spark, path, cols, hist.mondays(HISTORY_FIRST, CFG.as_of))
+    return wk.read_partitions(spark, path, cols, hist.mondays(first, CFG.as_of))
 
 
 def top_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.top_products_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+    inputs = _inputs(spark, data_dir)
+    return hist.top_products_history(inputs, history_first(inputs.reports), CFG.as_of, CFG)
 
 
 def band_refresh_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.band_refresh(_inputs(spark, data_dir).reports, HISTORY_FIRST, CFG.as_of, CFG)
+    reports = _inputs(spark, data_dir).reports
+    return hist.band_refresh(reports, history_first(reports), CFG.as_of, CFG)
 
 
 def weekly_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly message rows of every outlet for every Monday of the history, in one run."""
-    return hist.weekly_report_history(_inputs(spark, data_dir), HISTORY_FIRST, CFG.as_of, CFG)
+    inputs = _inputs(spark, data_dir)
+    return hist.weekly_report_history(inputs, history_first(inputs.reports), CFG.as_of, CFG)
 
 
 # --- sequences and sketches -------------------------------------------------
@@ -366,8 +376,8 @@ LOAD_DATE = CFG.as_of
 def transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the movements as of ``LOAD_DATE`` into a clean table and a quarantine table."""
     raw = _inputs(spark, data_dir).transactions
-    root = shared_dir(spark)
-    clean, quarantine = os.path.join(root, "clean_transactions"), os.path.join(root, "quarantine_transactions")
+    root = os.path.join(shared_dir(spark), f"transactions-{uuid.uuid4().hex}")
+    clean, quarantine = os.path.join(root, "clean"), os.path.join(root, "quarantine")
     lds.load_transactions(raw, clean, quarantine, LOAD_DATE, CFG)
     return spark.read.parquet(clean).select(*lds.CLEAN_TRANSACTION_COLUMNS)
 
@@ -375,8 +385,8 @@ def transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the Z-reports as of ``LOAD_DATE`` into a clean table and a quarantine table."""
     raw = _inputs(spark, data_dir).reports
-    root = shared_dir(spark)
-    clean, quarantine = os.path.join(root, "clean_reports"), os.path.join(root, "quarantine_reports")
+    root = os.path.join(shared_dir(spark), f"reports-{uuid.uuid4().hex}")
+    clean, quarantine = os.path.join(root, "clean"), os.path.join(root, "quarantine")
     lds.load_reports(raw, clean, quarantine, LOAD_DATE, CFG)
     return spark.read.parquet(clean).select(*lds.CLEAN_REPORT_COLUMNS)
 

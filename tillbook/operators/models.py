@@ -1,14 +1,15 @@
 """Learned views of daily takings: a weekday-seasonal forecast and a robust anomaly score.
 
 Both work on the daily series of each outlet (reported revenue summed per local
-day; days without a report are not filled). They are plain grouped
+day; days without a report or without any revenue value are not filled). They are plain grouped
 aggregates, so they scale with the number of outlet-days, never with the
 number of pairs of days.
 
-Forecast: the next seven local days after ``as_of``, each the mean of the same
-weekday's daily revenue over the last ``weeks`` weeks, with a band of
-+-1.96 standard deviations; a weekday with no history falls back to the
-outlet's mean day of the window.
+Forecast: the next seven local days after ``as_of``, each the weighted mean of the
+same weekday's daily revenue over all history, with a band of +-1.96 weighted
+standard deviations. A day's weight halves every ``half_life`` days, so recent
+weeks decide wherever there are any; a weekday with no history falls back to the
+outlet's weighted mean day.
 
 Anomaly model: per outlet and weekday, the median and the median absolute
 deviation (MAD) of the daily revenue over all history up to ``as_of``; every
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import safe_ratio, sum0
+from tillbook.functions.measures import safe_ratio
 from tillbook.functions.timecols import weekday0
 from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
@@ -36,20 +37,33 @@ MAD_TO_SIGMA = 1.4826
 
 
 def daily_revenue(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, first_day: dt.date | None = None) -> DataFrame:
-    """Reported revenue per outlet and local day (days with at least one report)."""
+    """Reported revenue per outlet and local day with a report; null if no report states any."""
     return (rep.prepare_reports(reports, cfg, first_day)
-            .groupBy("outlet_id", "local_date").agg(sum0("report_revenue").alias("revenue"))
+            .groupBy("outlet_id", "local_date").agg(F.sum("report_revenue").alias("revenue"))
             .withColumn("weekday", weekday0(F.col("local_date")).cast("int")))
 
 
-def daily_revenue_forecast(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, weeks: int = 8,
+def daily_revenue_forecast(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, half_life: int = 28,
                            horizon: int = 7) -> DataFrame:
-    """Forecast of each outlet's reported revenue for the ``horizon`` days after ``as_of``."""
-    start = cfg.as_of - dt.timedelta(days=7 * weeks - 1)
-    days = daily_revenue(reports, cfg, start).withColumn("revenue", F.col("revenue").cast("double"))
-    by_weekday = days.groupBy("outlet_id", "weekday").agg(
-        F.avg("revenue").alias("mean"), F.stddev_samp("revenue").alias("sd"), F.count(F.lit(1)).alias("basis_days"))
-    overall = days.groupBy("outlet_id").agg(F.avg("revenue").alias("outlet_mean"))
+    """Forecast of each outlet's reported revenue for the ``horizon`` days after ``as_of``.
+
+    Every outlet with a report up to ``as_of`` gets all days; the forecast is
+    null only if none of its reports states a revenue.
+    """
+    age = F.date_diff(F.lit(cfg.as_of), F.col("local_date"))
+    days = daily_revenue(reports, cfg).withColumn("revenue", F.col("revenue").cast("double"))
+    days = days.withColumn("weight", F.when(F.col("revenue").isNotNull(), F.pow(F.lit(0.5), age / half_life)))
+
+    def mean(x: F.Column) -> F.Column:
+        return F.sum(F.col("weight") * x) / F.sum("weight")
+
+    centre = days.groupBy("outlet_id", "weekday").agg(
+        mean(F.col("revenue")).alias("mean"), F.count("revenue").alias("basis_days"))
+    spread = days.join(centre, ["outlet_id", "weekday"]).groupBy("outlet_id", "weekday").agg(
+        F.sqrt(mean(F.pow(F.col("revenue") - F.col("mean"), 2))).alias("sd"))
+    by_weekday = centre.join(spread, ["outlet_id", "weekday"]).withColumn(
+        "sd", F.when(F.col("basis_days") > 1, F.col("sd")))
+    overall = days.groupBy("outlet_id").agg(mean(F.col("revenue")).alias("outlet_mean"))
     future = F.array(*[F.lit(cfg.as_of + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
     targets = overall.select("outlet_id", "outlet_mean", F.explode(future).alias("local_date")) \
         .withColumn("weekday", weekday0(F.col("local_date")).cast("int"))
@@ -70,8 +84,16 @@ def _median(col: str) -> F.Column:
 
 
 def revenue_anomaly_model(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, threshold: float = 3.5) -> DataFrame:
-    """Every outlet-day up to ``as_of`` with its robust revenue score and match score."""
+    """Every outlet-day up to ``as_of`` with its robust revenue score and match score.
+
+    A day whose reports state no revenue has a null ``reported_revenue``, takes
+    no part in the medians and gets no score.
+    """
+    stated = daily_revenue(inputs.reports, cfg).where(F.col("revenue").isNotNull()).select(
+        "outlet_id", "local_date", F.lit(True).alias("stated"))
     days = qa.daily_reconciliation(inputs, cfg).where(F.col("reports") > 0) \
+        .join(stated, ["outlet_id", "local_date"], "left") \
+        .withColumn("reported_revenue", F.when(F.col("stated"), F.col("reported_revenue"))) \
         .withColumn("weekday", weekday0(F.col("local_date")).cast("int")) \
         .withColumns({"revenue": F.col("reported_revenue").cast("double"),
                       "ratio": safe_ratio(F.col("reported_revenue"), F.col("expected_revenue")).cast("double")})

@@ -36,11 +36,12 @@ def with_local_date(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> D
 def prepare_reports(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, first_day=None) -> DataFrame:
     """Reports up to ``as_of`` (local days), each id once, with ``local_date``.
 
-    ``first_day`` optionally cuts the history from below; a raw instant bound
-    with a day of slack goes first so the scan skips what it can.
+    ``first_day`` optionally cuts the history from below. A raw instant bound
+    with a day of slack goes first, before copies are dropped, so that the scan
+    skips what it can; copies are identical and pass or fail together.
     """
-    rows = reports_extract(reports, cfg.outlets)
-    rows = rows.where(within_instants(F.col("report_datetime"), first_day, cfg.as_of))
+    rows = reports.where(within_instants(F.col("report_datetime"), first_day, cfg.as_of))
+    rows = reports_extract(rows, cfg.outlets)
     rows = with_local_date(rows, cfg).where(F.col("local_date") <= F.lit(cfg.as_of))
     if first_day is not None:
         rows = rows.where(F.col("local_date") >= F.lit(first_day))

@@ -16,7 +16,7 @@ pos AS (
   JOIN products p ON p.product_id = pos.product_id
   WHERE t.transaction_type = 'balance' AND t.outlet_id IS NOT NULL
 ),
-dr AS (SELECT outlet_id, local_date, coalesce(sum(report_revenue), 0) AS rev, count(*) AS reports FROM rr GROUP BY ALL
+dr AS (SELECT outlet_id, local_date, sum(report_revenue) AS rev, count(*) AS reports FROM rr GROUP BY ALL
 ), dl AS (SELECT outlet_id, local_date, coalesce(sum(transaction_product_price * product_qty), 0) AS exp
   FROM sl WHERE local_date <= DATE '${as_of}' GROUP BY ALL
 ), days AS (

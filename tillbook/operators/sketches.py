@@ -1,11 +1,9 @@
 """Approximate and frequency summaries for very large inputs.
 
 Distinct counts use Spark's HyperLogLog++ aggregate, whose state per group is
-a fixed-size register array merged across partitions. Heavy hitters are
-counted exactly with partial (map-side) aggregation, so each task holds at
-most one counter per name it has seen and a hot name never travels as raw
-lines; the per-name counts are written to the shared folder once and read for
-the threshold.
+a fixed-size register array merged across partitions. Heavy hitters come from
+Spark's frequent-items sketch, which keeps a bounded number of counters per task
+and merges them, so one pass finds them in bounded memory.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.operators import sales as sal
-from tillbook.sources.tables import Inputs, shared_dir
+from tillbook.sources.tables import Inputs
 
 
 def distinct_products_approx(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:
@@ -27,12 +25,14 @@ def distinct_products_approx(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG,
 
 
 def heavy_hitter_products(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, share: float = 0.001) -> DataFrame:
-    """Product names holding at least ``share`` of all named sale lines, with their line counts."""
-    shared_dir(inputs.transactions.sparkSession)
+    """Product names holding at least ``share`` of all named sale lines, with their line counts.
+
+    With so many counters, an estimate is off by less than a tenth of ``share``
+    of all lines; it is never too low, so no name is missed.
+    """
+    most, counters = int(1.2 / share) + 1, int(100 / share)
     lines = sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg)
-    counts = (lines.where(F.col("transaction_product_name").isNotNull())
-              .groupBy(F.col("transaction_product_name").alias("product_name"))
-              .agg(F.count(F.lit(1)).alias("lines_estimate"))
-              .checkpoint(eager=True))
-    total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
-    return counts.where(F.col("lines_estimate") >= F.lit(share * total))
+    found = lines.where(F.col("transaction_product_name").isNotNull()).agg(
+        F.expr(f"approx_top_k(transaction_product_name, {most}, {counters})").alias("top"), F.count("*").alias("lines"))
+    return (found.select("lines", F.inline("top")).where(F.col("count") >= share * F.col("lines"))
+            .select(F.col("item").alias("product_name"), F.col("count").alias("lines_estimate")))

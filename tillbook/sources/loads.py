@@ -2,9 +2,10 @@
 
 A load conforms the raw rows to the declared schema, adds the local day,
 splits off invalid rows with the first rule they break, and keeps one row per
-id (copies of an id are identical). Both outputs are written partitioned (the
-clean table by ``local_date``, the quarantine by ``reason``) with dynamic
-partition overwrite, so a rerun of the same load gives the same tables.
+id (copies of an id are identical). Both outputs are written partitioned, the
+clean table by ``local_date``, the quarantine by ``reason``. A load writes whole
+new tables into new folders: nothing of an earlier load can stay behind, and
+readers of the old tables are not disturbed.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def split_transactions(raw: DataFrame, load_date: dt.date,
         ("before_earliest_day", day < F.lit(cfg.earliest_valid_day)),
         ("after_load_date", day > F.lit(load_date)),
     ])
-    tagged = rows.withColumn("reason", reason).distinct()
+    tagged = rows.withColumn("reason", reason).dropDuplicates(["transaction_id"])
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_TRANSACTION_COLUMNS)
     quarantine = tagged.where(F.col("reason").isNotNull()).select(*CLEAN_TRANSACTION_COLUMNS, "reason")
     return clean, quarantine
@@ -56,8 +57,6 @@ def split_reports(raw: DataFrame, load_date: dt.date,
     """(clean, quarantine) reports; several reports of a day are all kept."""
     rows = raw.withColumn("local_date", local_date(F.col("report_datetime"), cfg.tz))
     reason = _first_reason([
-        ("null_outlet", F.col("outlet_id").isNull()),
-        ("null_time", F.col("report_datetime").isNull()),
         ("after_load_date", F.col("local_date") > F.lit(load_date)),
     ])
     tagged = rows.withColumn("reason", reason).dropDuplicates(["report_id"])
@@ -77,15 +76,20 @@ def write_replacing(df: DataFrame, path: str, partition: str) -> None:
      .partitionBy(partition).parquet(path))
 
 
+def write_new(df: DataFrame, path: str, partition: str) -> None:
+    """Write ``df`` partitioned by ``partition`` to a folder that doesn't exist yet."""
+    df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+
+
 def load_transactions(raw: DataFrame, clean_path: str, quarantine_path: str, load_date: dt.date,
                       cfg: ReportConfig = DEFAULT_CONFIG) -> None:
     clean, quarantine = split_transactions(raw, load_date, cfg)
-    write_replacing(clean, clean_path, "local_date")
-    write_replacing(quarantine, quarantine_path, "reason")
+    write_new(clean, clean_path, "local_date")
+    write_new(quarantine, quarantine_path, "reason")
 
 
 def load_reports(raw: DataFrame, clean_path: str, quarantine_path: str, load_date: dt.date,
                  cfg: ReportConfig = DEFAULT_CONFIG) -> None:
     clean, quarantine = split_reports(raw, load_date, cfg)
-    write_replacing(clean, clean_path, "local_date")
-    write_replacing(quarantine, quarantine_path, "reason")
+    write_new(clean, clean_path, "local_date")
+    write_new(quarantine, quarantine_path, "reason")

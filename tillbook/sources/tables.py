@@ -114,8 +114,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, for written tables and stream state.
 
     It is the session's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) a fresh folder is made and set as the checkpoint
-    folder, so later calls in the same session share it.
+    none, a fresh folder is made and set as the checkpoint folder, so later
+    calls in the same session share it. That only works in a local run; on a
+    cluster, other machines could not see it, and the setting is required.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -124,6 +125,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("on a cluster, set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")

@@ -3,9 +3,9 @@
 Every batch, whether a file-stream micro-batch or a batch handed over by a
 caller, goes through the same idempotent steps:
 
-1. drop ids already stored, with an anti-join on (day, id) against the
-   stored table (partitioned by day, so only the batch's days are read),
-   then append the new rows;
+1. drop ids already stored, with an anti-join against the stored partitions
+   of the batch's days (copies of a row have the same day), then append the
+   new rows;
 2. recompute the derived per-day tables for every day the batch holds from
    the stored rows, and replace just those day partitions.
 
@@ -53,33 +53,28 @@ class KeyedTable:
         plan is made); None if nothing is stored yet."""
         try:
             stored = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+                return None
+            raise
         if values is not None:
             stored = stored.where(F.col(self.partition).isin(values))
         return stored
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Append the rows of ``batch`` whose key is not stored yet; return them.
+    def merge(self, batch: DataFrame) -> list:
+        """Append the rows of ``batch`` whose key is not stored yet; return the batch's partition values.
 
-        The anti-join on (partition, key) lets Spark prune the stored table to
-        the batch's partitions at run time. The new rows are checkpointed to
-        the shared folder before the append, so they are computed once and
-        never read back from the table being written.
+        The batch is checkpointed once, so it is computed once. Of the stored
+        table, only the partitions that the batch touches are read.
         """
         shared_dir(batch.sparkSession)
-        rows = batch.distinct()
-        stored = self.read(batch.sparkSession)
+        rows = batch.dropDuplicates([self.key]).checkpoint(eager=True)
+        values = [r[0] for r in rows.select(self.partition).where(F.col(self.partition).isNotNull()).distinct().collect()]
+        stored = self.read(batch.sparkSession, values)
         if stored is not None:
             rows = rows.join(stored.select(self.partition, self.key), [self.partition, self.key], "left_anti")
-        rows = rows.checkpoint(eager=True)
         rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
-        return rows
-
-
-def days_of(batch: DataFrame, column: str = "local_date") -> list[dt.date]:
-    """The distinct days of a batch (one value per day, a bounded list)."""
-    return [r[0] for r in batch.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+        return values
 
 
 # --- clean tables -----------------------------------------------------------
@@ -144,10 +139,7 @@ class DailySales:
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        shared_dir(spark)
-        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).checkpoint(eager=True)
-        self.lines.merge(lines)
-        days = days_of(lines)
+        days = self.lines.merge(sale_lines_of(batch, self.stocks, self.products, self.cfg))
         if days:
             stored = self.lines.read(spark, days)
             replace_days(daily_sales_of(stored, self.cfg), self.daily_path)
@@ -177,17 +169,12 @@ class Reconciliation:
         return rows
 
     def merge_lines(self, batch: DataFrame) -> None:
-        shared_dir(batch.sparkSession)
-        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg)).checkpoint(eager=True)
-        self.lines.merge(lines)
-        self.refresh(batch.sparkSession, days_of(lines))
+        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg))
+        self.refresh(batch.sparkSession, self.lines.merge(lines))
 
     def merge_reports(self, batch: DataFrame) -> None:
-        shared_dir(batch.sparkSession)
-        rows = self._in_range(batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz))) \
-            .checkpoint(eager=True)
-        self.reports.merge(rows)
-        self.refresh(batch.sparkSession, days_of(rows))
+        rows = self._in_range(batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz)))
+        self.refresh(batch.sparkSession, self.reports.merge(rows))
 
     def refresh(self, spark: SparkSession, days: list[dt.date]) -> None:
         days = [d for d in days if d <= self.cfg.as_of]
