@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("outlet_transactions", "reports", "stocks", "products")
+TABLES = ("outlet_transactions", "reports", "stocks", "products", "stock_ledger")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

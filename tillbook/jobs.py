@@ -25,11 +25,12 @@ from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
 from tillbook.operators import sequences as seqs
 from tillbook.operators import sketches as sk
+from tillbook.operators import stock_ledger as led
 from tillbook.operators import weekdays as wd
 from tillbook.plans import history as hist
 from tillbook.plans import weekly as wk
 from tillbook.sources import loads as lds
-from tillbook.sources.tables import load_inputs, shared_dir
+from tillbook.sources.tables import load_inputs, read_table, shared_dir
 
 CFG = DEFAULT_CONFIG
 
@@ -313,6 +314,29 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.daily_reconciliation(_inputs(spark, data_dir), CFG)
 
 
+# --- stock ledger -------------------------------------------------------------
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, os.path.join(data_dir, "stock_ledger.parquet"), "stock_ledger")
+
+
+def stock_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger movements after which a position's balance is not what it should be."""
+    return led.balance_audit(_ledger(spark, data_dir))
+
+
+def stock_turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every stock position."""
+    i = _inputs(spark, data_dir)
+    return led.turnover_report(_ledger(spark, data_dir), i.stocks, i.products, CFG)
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each position's stock lasts at the last week's pace of sales."""
+    i = _inputs(spark, data_dir)
+    return led.stock_cover(_ledger(spark, data_dir), i.stocks, i.products, CFG)
+
+
 # --- many dates in one run --------------------------------------------------
 
 def history_first(reports: DataFrame) -> dt.date:

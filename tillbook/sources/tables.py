@@ -49,11 +49,22 @@ PRODUCTS = T.StructType([
     T.StructField("product_unit", T.StringType()),
 ])
 
+STOCK_LEDGER = T.StructType([
+    T.StructField("movement_id", T.LongType()),
+    T.StructField("outlet_id", T.LongType()),
+    T.StructField("stock_id", T.LongType()),
+    T.StructField("movement_datetime", T.TimestampType()),
+    T.StructField("movement_type", T.StringType()),
+    T.StructField("quantity", T.DecimalType(12, 3)),
+    T.StructField("balance_after", T.DecimalType(12, 3)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "outlet_transactions": TRANSACTIONS,
     "reports": REPORTS,
     "stocks": STOCKS,
     "products": PRODUCTS,
+    "stock_ledger": STOCK_LEDGER,
 }
 
 
