@@ -47,3 +47,14 @@ def test_top_k_is_a_group_limit(spark, data_dir):
 def test_no_python_in_plan(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["ranking_text", "summary_text", "weekly_report_history"])
+def test_sale_lines_are_read_once(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transaction_product_price#") and sum(
+        "Relation [" in line and "transaction_id#" in line for line in plan.splitlines()) == 1
+
+
+def test_expected_revenue_needs_no_sorted_aggregation(spark, data_dir):
+    assert "SortAggregate" not in plan_of(jobs.expected_revenue(spark, data_dir))

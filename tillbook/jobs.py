@@ -87,7 +87,7 @@ def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     return sal.prepare_sales(i.transactions, i.stocks, i.products, CFG).select(
         "transaction_id", "outlet_id", "local_date", "transaction_product_name", "transaction_product_price",
-        F.col("product_qty").cast("decimal(12,3)").alias("product_qty"), "product_unit", "revenue")
+        F.col("product_qty").cast("decimal(13,4)").alias("product_qty"), "product_unit", "revenue")
 
 
 def filter_weight_unit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,12 +73,15 @@ def report_kpis(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataF
 def expected_revenue(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per outlet with a sale line in the week: price x quantity summed, 2 places."""
     prepared = sal.prepare_sales(inputs.transactions, inputs.stocks, inputs.products, cfg)
-    agg = sal.week_expected_revenue(sal.product_week_totals(prepared, cfg))
+    agg = prepared.groupBy("outlet_id").agg(sum0("revenue").alias("expected_exact"))
     return agg.select("outlet_id", round_even(F.col("expected_exact"), 2).alias("expected_revenue"))
 
 
-def kpis_from(report_side: DataFrame, sales_side: DataFrame) -> DataFrame:
-    """Join per-outlet report KPIs and expected revenue; derive the deviations."""
+def kpis_from(report_side: DataFrame, sales_side: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Join per-outlet report KPIs and expected revenue; derive the deviations.
+
+    Further columns of ``sales_side`` named in ``also`` are passed on.
+    """
     joined = report_side.join(sales_side, "outlet_id", "full_outer")
     reported = F.coalesce(F.col("reported_revenue"), F.lit(0).cast("decimal(18,2)"))
     expected = F.coalesce(F.col("expected_revenue"), F.lit(0).cast("decimal(18,2)"))
@@ -91,6 +94,7 @@ def kpis_from(report_side: DataFrame, sales_side: DataFrame) -> DataFrame:
         F.col("baseline_receipt").cast("decimal(18,0)").alias("baseline_receipt"),
         pct_deviation(reported, expected).alias("revenue_deviation_pct"),
         pct_deviation(F.col("avg_receipt"), F.col("baseline_receipt")).alias("receipt_deviation_pct"),
+        *also,
     )
 
 

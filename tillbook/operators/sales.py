@@ -242,15 +242,6 @@ def chain_top_products(transactions: DataFrame, stocks: DataFrame, products: Dat
                          F.col("outlets").cast("bigint").alias("outlets"))
 
 
-def week_expected_revenue(totals: DataFrame) -> DataFrame:
-    """Per outlet with a sale line in the week: exact expected revenue.
-
-    Reduces the per-name totals of ``product_week_totals`` (null-name group
-    included), so the lines are aggregated only once.
-    """
-    return totals.groupBy("outlet_id").agg(sum0("revenue").alias("expected_exact"))
-
-
 def local_times(transactions: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Wall-clock time of each movement in the shops' zone, one row per id."""
     return (transactions.where(F.col("transaction_datetime").isNotNull())

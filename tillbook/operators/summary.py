@@ -7,40 +7,40 @@ bounded; the chart series holds at most seven rows per outlet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import html_escape, plain_number
+from tillbook.functions.measures import html_escape, plain_number, round_even, sum0
 
 SERIES_TYPE = ("array<struct<position:int,weekday:string,current_revenue:double,"
                "previous_revenue:double,q025:double,q975:double>>")
 
 
-def _fold(ranking: DataFrame, value: str, unit: str, out: str, keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
-    """One text per ``keys`` (an outlet): 'RANK NAME VALUE UNIT\\n' lines in rank order."""
-    line = F.concat(F.col("rank").cast("string"), F.lit(" "), html_escape(F.col("product_name")), F.lit(" "),
-                    F.col(value).cast("string"), F.lit(f" {unit}\n"))
-    lines = F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("line"))))
-    return ranking.groupBy(*keys).agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias(out))
+TEXTS = ("top_revenue", "top_quantity")
 
 
-def ranking_texts(top_revenue: DataFrame, top_quantity: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+def sales_summary(totals: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
                   keys: tuple[str, ...] = ("outlet_id",)) -> DataFrame:
-    """Both rankings as message lines per ``keys`` with at least one ranked name; null when one is empty."""
-    rev = _fold(top_revenue, "revenue", cfg.labels.currency, "top_revenue", keys)
-    qty = _fold(top_quantity, "quantity", cfg.labels.weight, "top_quantity", keys)
-    return rev.join(qty, list(keys), "full_outer")
-
-
-def ranking_text_from(week_outlets: DataFrame, top_revenue: DataFrame, top_quantity: DataFrame,
-                      cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Both rankings as message lines for every outlet of ``week_outlets``; '' when empty."""
-    rev = _fold(top_revenue, "revenue", cfg.labels.currency, "top_revenue")
-    qty = _fold(top_quantity, "quantity", cfg.labels.weight, "top_quantity")
-    joined = week_outlets.select("outlet_id").join(rev, "outlet_id", "left").join(qty, "outlet_id", "left")
-    return joined.select("outlet_id", F.coalesce("top_revenue", F.lit("")).alias("top_revenue"),
-                         F.coalesce("top_quantity", F.lit("")).alias("top_quantity"))
+    """Exact expected revenue and both rankings as message lines, per ``keys`` (an outlet) with a sale line.
+
+    Ranks are windows over the per-name totals, and one aggregation folds
+    everything, so the sale lines are read once. A line is 'RANK NAME VALUE
+    UNIT'; a ranking without a name is ''.
+    """
+    named = F.col("product_name").isNotNull()
+    rankings = {"top_revenue": (named, "revenue", 2, cfg.labels.currency),
+                "top_quantity": (named & (F.col("weight_lines") > 0), "quantity", 3, cfg.labels.weight)}
+    texts = []
+    for out, (ranked, value, digits, unit) in rankings.items():
+        # Names out of the ranking come last and so take no rank from the others.
+        order = Window.partitionBy(*keys).orderBy(F.desc(ranked), F.desc(value), F.asc("product_name"))
+        totals = totals.withColumn(f"{out}_rank", F.row_number().over(order))
+        line = F.concat_ws(" ", F.col(f"{out}_rank"), html_escape(F.col("product_name")),
+                           round_even(F.col(value), digits), F.lit(f"{unit}\n"))
+        item = F.when(ranked & (F.col(f"{out}_rank") <= cfg.top_k), F.struct(F.col(f"{out}_rank").alias("rank"), line.alias("line")))
+        texts.append(F.array_join(F.transform(F.sort_array(F.collect_list(item)), lambda x: x["line"]), "").alias(out))
+    return totals.groupBy(*keys).agg(sum0("revenue").alias("expected_exact"), *texts)
 
 
 def caption(kpis_and_text: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Column:

@@ -32,35 +32,30 @@ REPORT_COLUMNS = [
 OUTBOX_COLUMNS = ["outlet_id", "as_of", "caption", "parse_mode", "series"]
 
 
-def week_sales(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG):
-    """The week's per-name totals, both rankings and per-outlet expected revenue."""
+def week_sales(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per outlet with a current-week sale line: expected revenue and both ranking texts."""
     prepared = sal.prepare_sales(inputs.transactions, inputs.stocks, inputs.products, cfg)
-    totals = sal.product_week_totals(prepared, cfg)
-    expected = sal.week_expected_revenue(totals).select(
-        "outlet_id", round_even(F.col("expected_exact"), 2).alias("expected_revenue"))
-    return totals, sal.top_by_revenue_from(totals, cfg), sal.top_by_quantity_from(totals, cfg), expected
+    return sm.sales_summary(sal.product_week_totals(prepared, cfg), cfg)
 
 
 def ranking_text(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per outlet with a current-week sale line: both rankings as message lines."""
-    _, top_rev, top_qty, expected = week_sales(inputs, cfg)
-    return sm.ranking_text_from(expected, top_rev, top_qty, cfg)
+    return week_sales(inputs, cfg).select("outlet_id", *sm.TEXTS)
 
 
 def weekly_report(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One message row per outlet for the week ending ``cfg.as_of``."""
-    _, top_rev, top_qty, expected = week_sales(inputs, cfg)
-    kpis = kp.kpis_from(kp.report_kpis(inputs.reports, cfg), expected)
-    text = sm.ranking_text_from(expected, top_rev, top_qty, cfg)
+    sales = week_sales(inputs, cfg).withColumn("expected_revenue", round_even(F.col("expected_exact"), 2))
+    kpis = kp.kpis_from(kp.report_kpis(inputs.reports, cfg), sales, sm.TEXTS)
     series = sm.series_from(wd.weekday_comparison(inputs.reports, cfg))
-    return assemble_report(kpis.withColumn("as_of", F.lit(cfg.as_of)), text, series, ("outlet_id",), cfg)
+    return assemble_report(kpis.withColumn("as_of", F.lit(cfg.as_of)), series, ("outlet_id",), cfg)
 
 
-def assemble_report(kpis: DataFrame, text: DataFrame, series: DataFrame, keys: tuple[str, ...],
+def assemble_report(kpis: DataFrame, series: DataFrame, keys: tuple[str, ...],
                     cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Message rows: one per row of ``kpis`` (which has ``as_of``), with the ranking
-    texts and chart series joined on ``keys``; an outlet without them gets empty ones."""
-    rows = kpis.join(text, list(keys), "left").join(series, list(keys), "left")
+    """Message rows: one per row of ``kpis`` (which has ``as_of`` and the ranking texts),
+    with the chart series joined on ``keys``; an outlet without them gets empty ones."""
+    rows = kpis.join(series, list(keys), "left")
     rows = rows.withColumns({
         "top_revenue": F.coalesce("top_revenue", F.lit("")),
         "top_quantity": F.coalesce("top_quantity", F.lit("")),
