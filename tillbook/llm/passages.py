@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import gather, one_array
+from tillbook.sources.tables import shared_dir
 
 GROUP = 3  # words whose hashes compete to be the minimiser
 _BLOCK_BYTES = 2 << 20  # of text that is hashed at once
@@ -251,6 +252,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     All rows stay; repeated rows repeat each other. An empty table gives none.
     ``sample_docs`` texts decide only which word groups choose buckets.
     """
+    shared_dir(docs.sparkSession)
     keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     texts = keyed.select(F.col("_key").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -298,10 +300,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
         return pa.table({"key": pa.Array.from_buffers(pa.binary(16), len(first), [None, pa.py_buffer(key)]).cast(
             pa.binary()), "span": pa.array(first << 32 | end)})
 
+    # Stored before the join: Spark can then split the rows of a text with very many copies.
     spans = (texts.mapInArrow(send, "bucket long, lines binary, keys binary, starts binary, ends binary")
              .groupBy("bucket").applyInArrow(count_bucket, "key binary, span long")
              .groupBy("key").agg(F.collect_set("span").alias("_spans"))
-             .withColumnRenamed("key", "_key"))
+             .withColumnRenamed("key", "_key").checkpoint())
 
     @F.arrow_udf("struct<kept:string,n_words:bigint,n_removed:bigint>")
     def keep(values: pa.Array, found: pa.Array) -> pa.Array:
