@@ -28,7 +28,10 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any recognisable language: null texts and those without a letter."""
     use_small_batches(spark)
-    found = language_id.identify(docs, language_id.fit(docs), out="_language")
+    model = language_id.fit(docs)
+    if not model.families:  # without labels to learn from, every text would be undetermined
+        return docs.where(language_id.has_letter(F.col("text")))
+    found = language_id.identify(docs, model, out="_language")
     return found.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.conftest import WORDS
 
@@ -32,3 +34,14 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in final.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(range(30))
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_a_stated_language_are_kept(spark, tmp_path, label):
+    texts = ["river stone", "12 a", None, "", "12345 !?", "камень"]
+    docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5] and kept.columns == docs.columns
+    some = docs.union(spark.createDataFrame([(6, "river cloud", "en")], docs.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, some, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5, 6]

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import one_array
@@ -91,11 +91,11 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
         known: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
     """Learn from about ``per_language`` texts of each value of ``lang``, chosen by hash.
 
-    Rows without text or language are passed over. At most twice that many
-    texts per language are used. Without any labelled row the model answers
-    ``und`` to everything.
+    Rows without text or language, or of language ``und``, are passed over. At
+    most twice that many texts per language are used. Without any labelled row
+    the model answers ``und`` to everything.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    rows = labelled.where((F.col(lang).cast("string") != UNDETERMINED) & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
         return LanguageModel({}, {})
@@ -125,6 +125,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
     return LanguageModel(dict(families), machines)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in a language at all; false for null."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([_LETTER.search(t.as_py() or "") is not None for t in one_array(texts)], pa.bool_())
+
+    return found(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: str = "language") -> DataFrame:
     """Add ``out``: a struct of ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
