@@ -175,6 +175,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     returned. A null ``doc_id`` is passed over unless all of a component are
     null. An empty table gives no rows.
     """
+    return _grouped(docs, doc_id, text, shingle, radius).drop("root")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """The near duplicates with ``root``, the smallest fingerprint of each component.
+
+    Unlike ``component_id``, it differs between components whatever their ids are.
+    """
     shared_dir(docs.sparkSession)
     rows = with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle)
     rows = rows.select("doc_id", "fingerprint").checkpoint()
@@ -187,23 +195,25 @@ def _labelled(rows: DataFrame, radius: int) -> DataFrame:
     linked = own.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     ids = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = linked.join(ids, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = linked.join(ids, "root").select("fingerprint", "component_id", "root")
+    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                   radius: int = 3) -> DataFrame:
     """One whole row per group of near duplicates: that of the smallest ``doc_id``.
 
-    Of repeated rows of that id, one stays. All columns are kept as they are.
+    Of repeated rows of that id, one stays. Groups whose smallest ids are equal,
+    or that have none, keep a row each. All columns are kept as they are.
     """
-    found = near_duplicates(docs, doc_id, text, shingle, radius).checkpoint()
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    found = _grouped(docs, doc_id, text, shingle, radius).checkpoint()
+    least = F.col("doc_id").eqNullSafe(F.col("component_id"))
     own = F.col(doc_id).eqNullSafe(F.col("component_id"))
-    if first.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs.join(first.select("component_id"), own, "left_semi")
+    rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(least).alias("least"))
+    if rows.where("rows > 1 AND least").isEmpty():
+        return docs.join(found.where(least).select("component_id"), own, "left_semi")
     # Rows of a repeated id are told apart by their fingerprints, which takes reading them again.
-    chosen = first.groupBy("component_id").agg(F.min("fingerprint").alias("_chosen"))
+    chosen = found.where(least).groupBy("root", "component_id").agg(F.min("fingerprint").alias("_chosen"))
     marked = with_fingerprints(docs, text, shingle, "_print")
     kept = marked.join(chosen, own & (F.col("_print") == F.col("_chosen")), "left_semi")
     return kept.dropDuplicates([doc_id, "_print"]).drop("_print")
