@@ -89,14 +89,14 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 600,
         known: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each value of ``lang``, chosen by hash.
+    """Learn from about ``per_language`` different texts of each value of ``lang``, chosen by hash.
 
     Rows without text or language, or of language ``und``, are passed over. At
     most twice that many texts per language are used. Without any labelled row
     the model answers ``und`` to everything.
     """
     rows = labelled.where((F.col(lang).cast("string") != UNDETERMINED) & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(lang).agg(F.approx_count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return LanguageModel({}, {})
     share = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, per_language / n)]), F.col(lang))
@@ -108,7 +108,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
                 x = [features(t.as_py()).astype(np.float16).tobytes() for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(x, pa.binary())], ["lang", "x"])
 
-    sample = (chosen.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    sample = (chosen.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).distinct()
               .mapInArrow(measured, "lang string, x binary").limit(2 * per_language * len(counts)).toArrow())
     names = np.array(sample["lang"].to_pylist(), object)
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float16).reshape(-1, WIDTH)

@@ -108,15 +108,18 @@ def fit_grades(places: np.ndarray, values: np.ndarray, lengths: np.ndarray, grad
 
 
 def fit(rated: DataFrame, text: str = "text", grade: str = "grade", sample_rows: int = 12_000) -> GradeModel | None:
-    """Learn from at most ``sample_rows`` rated texts, chosen by hash; None if there are none.
+    """Learn from at most ``sample_rows`` different rated texts, chosen by hash; None if there are none.
 
-    Rows without a grade are passed over; a null text counts as empty.
+    Rows without a grade are passed over; a null text counts as empty. Copies of
+    a text count once, with their most frequent grade or the lowest of those.
     """
-    rows = rated.where(F.col(grade).isNotNull())
-    count = rows.count()
+    rows = rated.where(F.col(grade).isNotNull()).select(
+        F.col(grade).cast("double").alias("grade"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    count = rows.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01)).first()[0]
     if not count:
         return None
-    chosen = rows.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < 1_000_000 * min(1.0, 0.95 * sample_rows / count))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, 0.95 * sample_rows / count))
+    chosen = chosen.groupBy("text").agg(F.mode("grade", True).alias("grade"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +128,7 @@ def fit(rated: DataFrame, text: str = "text", grade: str = "grade", sample_rows:
                 batch.column(0), pa.array([p.astype("<i4").tobytes() for p, _ in found], pa.binary()),
                 pa.array([v.astype("<f4").tobytes() for _, v in found], pa.binary())], ["grade", "places", "values"])
 
-    sample = (chosen.select(F.col(grade).cast("double").alias("grade"), F.col(text).alias("text"))
+    sample = (chosen.select("grade", "text")
               .mapInArrow(measured, "grade double, places binary, values binary").limit(sample_rows).toArrow())
     if not sample.num_rows:
         return None
