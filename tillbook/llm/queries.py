@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import (byte_bpe, chat, language_id, nearest, packing, passages, quality, secret_scan, simhash,
-                          top_scores)
+from tillbook.llm import (byte_bpe, chat, language_id, lexical_search, nearest, packing, passages, quality,
+                          secret_scan, simhash, token_counts, top_scores)
+from tillbook.sources.tables import shared_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,6 +138,25 @@ def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores.exact_top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None,
+                          limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document; ``over_limit`` marks those of more than ``limit`` tokens.
+
+    ``cache`` is the folder of counts from earlier runs; without it, a new one is begun.
+    """
+    docs = read_texts(spark, data_dir).select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"),
+                                        cache or f"{shared_dir(spark)}/token-counts-{uuid.uuid4().hex}",
+                                        normalise=token_counts.one_space)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.search(lexical_search.build_index(read_texts(spark, data_dir)), read(spark, data_dir, "benchmark"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text.
 
