@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import one_array
@@ -107,18 +107,29 @@ def fit_grades(places: np.ndarray, values: np.ndarray, lengths: np.ndarray, grad
     return GradeModel(names, w.astype(np.float32), thresholds)
 
 
-def fit(rated: DataFrame, text: str = "text", grade: str = "grade", sample_rows: int = 12_000) -> GradeModel | None:
+def text_key(text: Column) -> Column:
+    """A number that copies of a text share; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def fit(rated: DataFrame, text: str = "text", grade: str = "grade", sample_rows: int = 12_000,
+        key: str | None = None) -> GradeModel | None:
     """Learn from at most ``sample_rows`` different rated texts, chosen by hash; None if there are none.
 
     Rows without a grade are passed over; a null text counts as empty. Copies of
     a text count once, with their most frequent grade or the lowest of those.
+
+    ``key`` names a column that holds ``text_key`` of the text. Where ratings are
+    joined to texts, add it to the texts before: whole texts then need no shuffle
+    to be counted.
     """
     rows = rated.where(F.col(grade).isNotNull()).select(
-        F.col(grade).cast("double").alias("grade"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    count = rows.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01)).first()[0]
+        F.col(grade).cast("double").alias("grade"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+        (F.col(key) if key else text_key(F.col(text))).alias("key"))
+    count = rows.agg(F.approx_count_distinct("key", 0.01)).first()[0]
     if not count:
         return None
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, 0.95 * sample_rows / count))
+    chosen = rows.where(F.pmod("key", F.lit(1_000_000)) < 1_000_000 * min(1.0, 0.95 * sample_rows / count))
     chosen = chosen.groupBy("text").agg(F.mode("grade", True).alias("grade"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,8 +101,9 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_texts(spark, data_dir).select("doc_id", "text")
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = docs.join(read(spark, data_dir, "labels").select("doc_id", rating.alias("grade")), "doc_id")
-    graded = quality.grade(docs, quality.fit(rated))
+    keyed = docs.withColumn("text_key", quality.text_key(F.col("text")))
+    rated = keyed.join(read(spark, data_dir, "labels").select("doc_id", rating.alias("grade")), "doc_id")
+    graded = quality.grade(docs, quality.fit(rated, key="text_key"))
     tail = F.col("quality.tails")
     return graded.select("doc_id", "quality.expected_grade", F.get(tail, F.lit(0)).alias("p_clean"),
                          F.get(tail, F.size(tail) - 1).alias("p_good")).withColumn(
