@@ -27,7 +27,7 @@ from tillbook.sources.tables import shared_dir
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and digits, and all other characters
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-_SEGMENT_BYTES = 16 << 20
+_SEGMENT_BYTES = 8 << 20
 _QUERIES = 256  # in a block, on average
 _FEW_TERMS = 200_000  # of all queries, that every executor may hold
 _RANGE = 1024  # documents looked at between two looks at the best scores

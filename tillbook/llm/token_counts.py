@@ -30,7 +30,7 @@ _KNOWN_BYTES = 32 << 20  # of chunks whose counts a worker remembers
 
 def one_space(text: Column) -> Column:
     """White space brought to single spaces, for tokenizers that drop it."""
-    return F.btrim(F.regexp_replace(text, "[ \t\r\n]+", " "))
+    return F.btrim(F.regexp_replace(text, "[ \t\r\n]{2,}|[\t\r\n]", " "))  # single spaces need no change
 
 
 def tokenizer_version(tokenizer_json: str) -> str:
