@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG
 from tillbook.functions.timecols import local_date
+from tillbook.operators import assortment as asm
+from tillbook.operators import demand as dem
 from tillbook.operators import kpis as kp
+from tillbook.operators import level_shifts as lvl
 from tillbook.operators import models as mdl
 from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
 from tillbook.operators import sequences as seqs
 from tillbook.operators import sketches as sk
+from tillbook.operators import stock_flow as flow
 from tillbook.operators import stock_ledger as led
 from tillbook.operators import weekdays as wd
 from tillbook.plans import history as hist
@@ -337,6 +341,21 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.stock_cover(_ledger(spark, data_dir), i.stocks, i.products, CFG)
 
 
+def stock_age_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivery every sale or write-off used up, first in, first out."""
+    return flow.age_layers(_ledger(spark, data_dir), CFG)
+
+
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every position would have sold on the days it was empty."""
+    return flow.lost_sales(_ledger(spark, data_dir), _inputs(spark, data_dir), CFG)
+
+
+def stock_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly write-offs and shortages of every outlet, in money."""
+    return flow.loss_report(_ledger(spark, data_dir), _inputs(spark, data_dir), CFG)
+
+
 # --- many dates in one run --------------------------------------------------
 
 def history_first(reports: DataFrame) -> dt.date:
@@ -392,6 +411,28 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.heavy_hitter_products(_inputs(spark, data_dir), CFG)
 
 
+# --- assortment -------------------------------------------------------------
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals by month, outlet and product with every subtotal."""
+    return asm.sales_cube(_inputs(spark, data_dir), CFG)
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's quantity follows its price."""
+    return asm.price_response(_inputs(spark, data_dir), CFG)
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on sale lines that no catalog entry has, with the catalog names they resemble."""
+    return asm.similar_names(_inputs(spark, data_dir), CFG)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers often buy on one receipt."""
+    return asm.bought_together(_inputs(spark, data_dir), CFG)
+
+
 # --- loads ------------------------------------------------------------------
 
 LOAD_DATE = CFG.as_of
@@ -421,5 +462,23 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.daily_revenue_forecast(_inputs(spark, data_dir).reports, CFG)
 
 
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which an outlet's daily takings moved to a lasting new level."""
+    return lvl.revenue_level_shifts(_inputs(spark, data_dir).reports, CFG)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quantity of every outlet and product for each of the next seven days."""
+    return dem.product_demand_forecast(_inputs(spark, data_dir), CFG)
+
+
+def weekly_order_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every outlet should order for the coming week, stored one partition per as_of."""
+    rows = dem.weekly_order_list(_ledger(spark, data_dir), _inputs(spark, data_dir), CFG)
+    path = os.path.join(shared_dir(spark), "order_list")
+    wk.write_partitions(rows.withColumn("as_of", F.lit(CFG.as_of)), path)
+    return wk.read_partitions(spark, path, rows.columns, [CFG.as_of])
+
+
 def revenue_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.revenue_anomaly_model(_inputs(spark, data_dir), CFG)

@@ -47,6 +47,48 @@ def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     return joined.drop("_pos", *[f"_carry_{v}" for v in values])
 
 
+def known_before(df: DataFrame, keys: list[str], bucket: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``prev_<v>`` for each of ``values``: its last non-null value in the rows before this one.
+
+    Like ``with_previous``, but rows without a value are passed over, so events of one
+    kind can be looked up from rows of another that are in the same sequence.
+    """
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    near = df.withColumns({f"prev_{v}": F.last(v, ignorenulls=True).over(inner) for v in values})
+    place = F.struct(*order)
+    last = df.groupBy(*keys, bucket).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(f"_last_{v}") for v in values])
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*keys, bucket, *[F.last(f"_last_{v}", ignorenulls=True).over(across).alias(f"_carry_{v}")
+                                         for v in values])
+    return (near.join(carry, [*keys, bucket])
+            .withColumns({f"prev_{v}": F.coalesce(f"prev_{v}", f"_carry_{v}") for v in values})
+            .drop(*[f"_carry_{v}" for v in values]))
+
+
+def running_totals(df: DataFrame, keys: list[str], bucket: str, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``total_<v>`` for each of ``values``: its sum up to and including this row, nulls counting as 0."""
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    near = df.withColumns({f"total_{v}": F.coalesce(F.sum(v).over(inner), F.lit(0)) for v in values})
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*keys, bucket).agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    carry = sums.select(*keys, bucket, *[F.sum(f"_sum_{v}").over(across).alias(f"_carry_{v}") for v in values])
+    return (near.join(carry, [*keys, bucket])
+            .withColumns({f"total_{v}": F.col(f"total_{v}") + F.coalesce(f"_carry_{v}", F.lit(0)) for v in values})
+            .drop(*[f"_carry_{v}" for v in values]))
+
+
+def number_receipts(lines: DataFrame, gap_seconds: int = 120) -> DataFrame:
+    """Add ``receipt`` to sale lines: 1, 2, ... per outlet, a new number after every gap of over ``gap_seconds``."""
+    order = ["transaction_datetime", "transaction_id"]
+    seq = with_previous(lines.withColumn("_bucket", hour_bucket(F.col("transaction_datetime"))), ["outlet_id"], "_bucket",
+                        order, ["transaction_datetime"])
+    gap = F.unix_micros("transaction_datetime") - F.unix_micros("prev_transaction_datetime")
+    starts = seq.withColumn("_starts", F.when(F.coalesce(gap, F.lit(gap_seconds * 1_000_000 + 1)) > gap_seconds * 1_000_000, 1))
+    return (running_totals(starts, ["outlet_id"], "_bucket", order, ["_starts"]).withColumnRenamed("total__starts", "receipt")
+            .drop("_bucket", "_starts", "prev_transaction_datetime"))
+
+
 def receipt_sessions(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, gap_seconds: int = 120) -> DataFrame:
     """Receipts per outlet and local day, cut where two lines are more than ``gap_seconds`` apart,
     next to the purchases the day's reports state."""
