@@ -86,14 +86,16 @@ def similar_names(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, min_simila
     catalog = inputs.products.select(F.col("product_name").alias("catalog_name")).distinct()
     unknown = (lines.groupBy(F.col("transaction_product_name").alias("line_name")).agg(F.count("*").alias("lines"))
                .join(catalog, F.col("line_name") == F.col("catalog_name"), "left_anti"))
-    unknown, catalog = unknown.withColumn("form", _form("line_name")), catalog.withColumn("form", _form("catalog_name"))
+    shared_dir(inputs.products.sparkSession)
+    unknown = unknown.withColumn("form", _form("line_name")).checkpoint()  # a few names instead of all sale lines
+    catalog = catalog.withColumn("form", _form("catalog_name"))
 
     forms = unknown.select("form").union(catalog.select("form")).distinct()
     pieces = forms.select("form", F.explode(_pieces(F.col("form"))).alias("piece"))
     rare = pieces.groupBy("piece").agg(F.count("*").alias("names"))
     sorted_pieces = (pieces.join(rare, "piece").groupBy("form")
                      .agg(F.sort_array(F.collect_list(F.struct("names", "piece"))).alias("x"))
-                     .select("form", F.col("x.piece").alias("pieces")))
+                     .select("form", F.col("x.piece").alias("pieces")).checkpoint())
     # Without any of these, too few pieces are left to be similar.
     size = F.size("pieces")
     first = F.slice("pieces", F.lit(1), (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))

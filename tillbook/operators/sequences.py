@@ -80,13 +80,19 @@ def running_totals(df: DataFrame, keys: list[str], bucket: str, order: list[str]
 
 def number_receipts(lines: DataFrame, gap_seconds: int = 120) -> DataFrame:
     """Add ``receipt`` to sale lines: 1, 2, ... per outlet, a new number after every gap of over ``gap_seconds``."""
-    order = ["transaction_datetime", "transaction_id"]
-    seq = with_previous(lines.withColumn("_bucket", hour_bucket(F.col("transaction_datetime"))), ["outlet_id"], "_bucket",
-                        order, ["transaction_datetime"])
-    gap = F.unix_micros("transaction_datetime") - F.unix_micros("prev_transaction_datetime")
-    starts = seq.withColumn("_starts", F.when(F.coalesce(gap, F.lit(gap_seconds * 1_000_000 + 1)) > gap_seconds * 1_000_000, 1))
-    return (running_totals(starts, ["outlet_id"], "_bucket", order, ["_starts"]).withColumnRenamed("total__starts", "receipt")
-            .drop("_bucket", "_starts", "prev_transaction_datetime"))
+    time, most = F.unix_micros("transaction_datetime"), gap_seconds * 1_000_000
+    inner = Window.partitionBy("outlet_id", "_bucket").orderBy("transaction_datetime", "transaction_id")
+    new = F.when(time - F.lag(time).over(inner) > most, 1).otherwise(0)
+    near = (lines.withColumn("_bucket", hour_bucket(F.col("transaction_datetime"))).withColumn("_new", new)
+            .withColumn("_number", F.sum("_new").over(inner.rowsBetween(Window.unboundedPreceding, 0))))
+    # An hour's first line goes on with the receipt before it, or opens one.
+    hours = near.groupBy("outlet_id", "_bucket").agg(F.min(time).alias("first"), F.max(time).alias("last"), F.sum("_new").alias("new"))
+    across = Window.partitionBy("outlet_id").orderBy("_bucket")
+    opens = F.when(F.col("first") - F.lag("last").over(across) <= most, 0).otherwise(1)
+    hours = hours.withColumn("opens", opens).select(
+        "outlet_id", "_bucket", (F.sum(F.col("opens") + F.col("new")).over(across) - F.col("new")).alias("_before"))
+    return (near.join(hours, ["outlet_id", "_bucket"]).withColumn("receipt", F.col("_before") + F.col("_number"))
+            .drop("_bucket", "_new", "_number", "_before"))
 
 
 def receipt_sessions(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, gap_seconds: int = 120) -> DataFrame:

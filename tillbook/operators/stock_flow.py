@@ -20,7 +20,7 @@ from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
 from tillbook.operators import stock_ledger as led
 from tillbook.operators.sequences import known_before, running_totals
-from tillbook.sources.tables import Inputs
+from tillbook.sources.tables import Inputs, shared_dir
 
 _BUCKET_ROWS = 50_000  # movements of a position that one task puts in order
 
@@ -43,7 +43,10 @@ def age_layers(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     rows = (_up_to(ledger, cfg).withColumn("signed", signed).where(F.col("signed").isNotNull())
             .withColumns({"came": F.when(F.col("signed") > 0, F.col("signed")),
                           "went": F.when(F.col("signed") < 0, -F.col("signed"))}))
-    moved = running_totals(rows, ["stock_id"], "day", ["movement_datetime", "movement_id"], ["came", "went"])
+    shared_dir(ledger.sparkSession)
+    moved = running_totals(rows, ["stock_id"], "day", ["movement_datetime", "movement_id"], ["came", "went"]).select(
+        "stock_id", "movement_datetime", "movement_id", "day", "balance_after", "signed", "came", "went", "total_came",
+        "total_went").checkpoint()  # read twice, and too costly to put in order twice
     # The first known balance, less all that had moved by then, was there before.
     place = F.struct("movement_datetime", "movement_id",
                      (F.col("balance_after") - F.col("total_came") + F.col("total_went")).alias("before"))
@@ -93,9 +96,10 @@ def lost_sales(ledger: DataFrame, inputs: Inputs, cfg: ReportConfig = DEFAULT_CO
     lines = sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg, None, cfg.as_of, ("stock_id",))
     lines = lines.select("transaction_id", "outlet_id", "stock_id", F.col("transaction_datetime").alias("time"), "local_date",
                          F.col("product_qty").alias("quantity"), sal.line_revenue().alias("revenue"))
+    shared_dir(ledger.sparkSession)
     month = F.trunc("local_date", "month")
     opened = (lines.groupBy("outlet_id", "local_date").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-              .withColumn("month", month))
+              .withColumn("month", month).checkpoint())  # a row per outlet and day, used three times
     known = _up_to(ledger, cfg).where(F.col("balance_after").isNotNull()).select(
         "stock_id", "day", F.col("movement_datetime").alias("time"), F.col("movement_id").alias("id"),
         (F.col("balance_after") <= 0).alias("empty"))
@@ -114,7 +118,7 @@ def lost_sales(ledger: DataFrame, inputs: Inputs, cfg: ReportConfig = DEFAULT_CO
     begin, finish = F.greatest("start", "first"), F.least("end", "last")
     empty = (months.join(opened, ["outlet_id", "month"]).where(finish > begin)
              .groupBy("stock_id", "outlet_id", "local_date")
-             .agg(F.sum(F.unix_micros(finish) - F.unix_micros(begin)).alias("micros")))
+             .agg(F.sum(F.unix_micros(finish) - F.unix_micros(begin)).alias("micros")).checkpoint())
     # Sale lines see the last balance booked up to their own second.
     seen = known.select("stock_id", "day", "time", F.lit(0).alias("turn"), "id", "empty",
                         *[F.lit(None).cast(f"decimal({p})").alias(c) for c, p in (("quantity", "12,3"), ("revenue", "25,5"))])
