@@ -42,6 +42,17 @@ def test_documents_without_a_stated_language_are_kept(spark, tmp_path, label):
     docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5] and kept.columns == docs.columns
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), str(tmp_path)).count() == 0
     some = docs.union(spark.createDataFrame([(6, "river cloud", "en")], docs.schema))
     kept = corpus_pipeline.keep_known_languages(spark, some, str(tmp_path))
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5, 6]
+    assert {r.doc_id: r.lang for r in kept.collect()} == dict.fromkeys([0, 1, 5, 6], "en")
+
+
+def test_an_empty_table_and_repeated_rows(spark, tmp_path):
+    text = " ".join(WORDS * 5)
+    rows = [(1, text, "en", "s", len(text))] * 3 + [(2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/some/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()} == {1}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

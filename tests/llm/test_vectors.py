@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillbook.llm import neighbour_graph
 from tillbook.llm.nearest import build_index, search_index
 from tillbook.llm.top_scores import exact_top_k
 
@@ -68,6 +69,22 @@ def test_graph_search_finds_nearly_all_neighbours(stored, vectors):
     assert build_index(stored.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("clusters", [0, 40])
+def test_the_largest_graphs_find_new_vectors_neighbours(clusters):
+    """On a shard of the largest size, with queries that are not in it, over random and over clustered vectors."""
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=((1 << 14) + 200, 48))
+    if clusters:
+        matrix = rng.normal(size=(clusters, 48))[rng.integers(clusters, size=len(matrix))] + 0.3 * matrix
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    matrix, queries = matrix[:-200], matrix[-200:]
+    graph = neighbour_graph.build(matrix, 32, 64, 1.2)
+    assert neighbour_graph._reached(graph).all()
+    found, _ = neighbour_graph.search(graph, queries, 128)
+    true = np.argpartition(-queries @ matrix.T, 20, axis=1)[:, :20]
+    assert np.mean([len(set(a[:20]) & set(b)) / 20 for a, b in zip(found.tolist(), true.tolist())]) >= 0.9
+
+
 def test_longer_vectors_win_by_inner_product(spark):
     rng = np.random.default_rng(2)
     matrix = (rng.normal(size=(400, 8)) * rng.uniform(0.1, 5, size=(400, 1))).astype(np.float32)

@@ -82,8 +82,19 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     root) and ``message_id``. Paths rank by the mean ``score`` of their
     messages, null counting as 0; then longer ones come first, then smaller
     leaf ids. A message whose parent is unknown is a root; one that only leads
-    to itself is left out. Repeated rows of a ``message_id`` count once.
+    to itself is left out. Ids belong to their tree: other trees may use the same
+    ones. Repeated rows of a message count once.
     """
+    return _paths(_by_tree(messages), paths).withColumn("message_id", F.col("message_id.id"))
+
+
+def _by_tree(messages: DataFrame) -> DataFrame:
+    """``messages`` with ids that hold their tree's."""
+    return messages.withColumns({c: F.when(F.col(c).isNotNull(), F.struct("tree_id", F.col(c).alias("id")))
+                                 for c in ("message_id", "parent_id")})
+
+
+def _paths(messages: DataFrame, paths: int) -> DataFrame:
     shared_dir(messages.sparkSession)
     nodes = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(
         F.min(F.struct("tree_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))).alias("own")
@@ -132,11 +143,12 @@ def format_trees(messages: DataFrame, paths: int = 1, learn_from: str = "assista
     on in further parts, so that none has to fit into one row. A null role or
     text counts as empty. An empty table gives no rows.
     """
+    messages = _by_tree(messages)
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     head = F.concat(F.lit(START), escape_role(role), F.lit("\n"))
     turns = (messages.where("message_id IS NOT NULL").dropDuplicates(["message_id"]).select(
         "message_id", head.alias("head"), escape(text).alias("body"), (role == learn_from).alias("learn")))
-    parts = (best_paths(messages, paths).join(turns, "message_id")
+    parts = (_paths(messages, paths).join(turns, "message_id")
              .groupBy("tree_id", "path", F.floor(F.col("place") / _TURNS_A_PART).alias("part"))
              .agg(F.array_sort(F.collect_list(F.struct("place", "head", "body", "learn"))).alias("turns")))
 

@@ -39,13 +39,13 @@ def build_index(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embed
 
     Vectors that are null, zero, or hold null or non-finite components are left
     out. A shard holds about ``shard_rows`` vectors, or 1/200 of a larger
-    table, up to 2^18.
+    table, up to 2^14: in larger graphs, a beam of 128 misses too many.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.where(usable(F.col(vector)) & F.exists(vector, lambda x: x != 0) & F.col(vec_id).isNotNull())
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     count = rows.count()
-    shards = max(1, -(-count // max(shard_rows, min(count // 200, 1 << 18))))
+    shards = max(1, -(-count // max(shard_rows, min(count // 200, 1 << 14))))
 
     def shard(group: pa.Table) -> pa.Table:
         group = group.sort_by("vec_id")
@@ -77,7 +77,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int =
     """
     rows = queries.where(usable(F.col(vector)) & F.exists(vector, lambda x: x != 0) & F.col(vec_id).isNotNull())
     asked = blocks(rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector")).dropDuplicates(["vec_id"]),
-                   _QUERY_ROWS)
+                   _QUERY_ROWS).checkpoint()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +86,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int =
                 yield _answers(pair["query"], pair["candidate"], k, beam)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (every_pair(asked, index, index.count()).mapInArrow(find, "query_id long, vec_id long, score double")
+    return (every_pair(asked, index, asked.count(), index.count()).mapInArrow(find, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

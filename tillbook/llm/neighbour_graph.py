@@ -130,9 +130,41 @@ def build(vectors: np.ndarray, degree: int, beam: int, slack: float) -> Graph:
         found, _ = search(graph, vectors[nodes], beam)
         graph.neighbours[nodes] = prune(vectors, nodes, found, degree, slack)
         _link_back(graph, nodes, degree, slack)
+    _link_unreached(graph, beam)
     return graph
 
 
+def _reached(graph: Graph) -> np.ndarray:
+    """Which nodes a walk along the edges from the start can come to."""
+    seen = np.zeros(len(graph.neighbours), bool)  # the last one stands for "no neighbour"
+    seen[[graph.start, -1]] = True
+    edge = np.array([graph.start])
+    while len(edge):
+        near = np.unique(graph.neighbours[edge])
+        edge = near[~seen[near]]
+        seen[edge] = True
+    return seen[:-1]
+
+
+def _link_unreached(graph: Graph, beam: int) -> None:
+    """Give every node that no search could find an edge from the nearest node that one can.
+
+    Edges are only added, so no other node gets lost.
+    """
+    lost = np.flatnonzero(~_reached(graph))
+    if not len(lost):
+        return
+    found, _ = search(graph, graph.vectors[lost], beam)
+    for node, near in zip(lost, found):
+        near = near[near >= 0]
+        free = (graph.neighbours[near] < 0).any(axis=1)
+        if not free.any():  # all are full: one more place for each node
+            graph.neighbours = np.pad(graph.neighbours, ((0, 0), (0, 1)), constant_values=-1)
+            free[:] = True
+        source = near[free.argmax()]
+        graph.neighbours[source, (graph.neighbours[source] < 0).argmax()] = node
+
+
 def _link_back(graph: Graph, nodes: np.ndarray, degree: int, slack: float) -> None:
     """Add an edge to each of ``nodes`` from every neighbour, pruning those that get too many."""
     to, at = graph.neighbours[nodes], np.repeat(nodes, degree).reshape(-1, degree)

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from tillbook.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from tillbook.llm.chunks import distinct_chunks, gather, slices, text_bytes
 
-_MOST_KNOWN = 200_000  # chunks, some 25 MB
+_MOST_KNOWN, _LONGEST_KNOWN = 200_000, 64  # chunks and their characters, some 25 MB
 _SLICE_BYTES = 2 << 20  # of text that is tokenized at once
 _UNCOMMON = re.compile("[^\x00-ɏ]")
 
@@ -64,7 +64,7 @@ class ChunkTokenizer:
         else:
             ids = self.full.encode(chunk, add_special_tokens=False).ids
         ids = array("I", ids).tobytes()
-        if len(self.known) < _MOST_KNOWN:
+        if len(self.known) < _MOST_KNOWN and len(chunk) <= _LONGEST_KNOWN:
             self.known[chunk] = ids
         return ids
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import gather, one_array
+from tillbook.llm.columns import free_name
 from tillbook.sources.tables import shared_dir
 
 GROUP = 3  # words whose hashes compete to be the minimiser
@@ -253,8 +254,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     ``sample_docs`` texts decide only which word groups choose buckets.
     """
     shared_dir(docs.sparkSession)
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-    texts = keyed.select(F.col("_key").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.drop(out)
+    own, found = free_name(docs, "text_key"), free_name(docs, "repeated_spans")
+    keyed = docs.withColumn(own, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
+    texts = keyed.select(F.col(own).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = max(8, 3 * (size or 0) // _BUCKET_BYTES)
     common = _common_groups(texts, count, sample_docs)
@@ -277,10 +280,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     names = ["bucket", "lines", "keys", "starts", "ends"]
 
     def rows(keys: list[bytes], lines: list[bytes]) -> Iterator[pa.RecordBatch]:
-        found = list(_sent(keys, lines, window, buckets, common))
-        if found:
+        sent = list(_sent(keys, lines, window, buckets, common))
+        if sent:
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
-                zip(*found), [pa.int64()] + [pa.binary()] * 4)], names)
+                zip(*sent), [pa.int64()] + [pa.binary()] * 4)], names)
 
     def count_bucket(group: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
@@ -303,15 +306,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     # Stored before the join: Spark can then split the rows of a text with very many copies.
     spans = (texts.mapInArrow(send, "bucket long, lines binary, keys binary, starts binary, ends binary")
              .groupBy("bucket").applyInArrow(count_bucket, "key binary, span long")
-             .groupBy("key").agg(F.collect_set("span").alias("_spans"))
-             .withColumnRenamed("key", "_key").checkpoint())
+             .groupBy("key").agg(F.collect_set("span").alias(found))
+             .withColumnRenamed("key", own).checkpoint())
 
     @F.arrow_udf("struct<kept:string,n_words:bigint,n_removed:bigint>")
-    def keep(values: pa.Array, found: pa.Array) -> pa.Array:
-        done = [_keep(t.as_py(), s.as_py()) for t, s in zip(one_array(values), one_array(found))]
+    def keep(values: pa.Array, gone: pa.Array) -> pa.Array:
+        done = [_keep(t.as_py(), s.as_py()) for t, s in zip(one_array(values), one_array(gone))]
         kept, words, removed = zip(*done) if done else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
             ["kept", "n_words", "n_removed"])
 
-    return keyed.join(spans, "_key", "left").withColumn(out, keep(text, "_spans")).drop("_key", "_spans")
+    return keyed.join(spans, own, "left").withColumn(out, keep(text, found)).drop(own, found)

@@ -51,31 +51,39 @@ def _matches(text: Column, kind: int) -> Column:
 
 
 def scan(docs: DataFrame, text: str = "text", owner: str = "source", out: str = "secrets",
-         keep: tuple[str, ...] = ("doc_id",), live_owners: int = 1) -> DataFrame:
+         keep: tuple[str, ...] = ("doc_id",), live_owners: int = 1, repository: str | None = None,
+         live_repositories: int = 3) -> DataFrame:
     """Columns ``keep`` of every row, with the secrets of its whole text.
 
     ``out`` is an array of ``start``, ``end`` (code points, end exclusive),
     ``kind``, ``documents`` and ``owners`` that hold the same secret, and
-    ``live``: at most ``live_owners`` owners do. It is sorted by start, then by
+    ``live``: at most ``live_owners`` owners do. Where a column ``repository`` is
+    named, a live secret is also in at most ``live_repositories`` of them, since
+    an owner may copy an example to many. The array is sorted by start, then by
     kind in the order of ``KINDS``. Spans of kind ``mixed`` are reported only if
     live and clear of the other kinds' spans; all others always are.
 
     A null or empty text has no secrets. Rows without an owner count as one
-    owner. Repeated rows each count as a document and are each returned. An
-    empty table gives no rows.
+    owner, and likewise for repositories. Repeated rows each count as a document
+    and are each returned. An older column ``out`` is replaced. An empty table
+    gives no rows.
     """
+    keep = tuple(c for c in keep if c != out)
+    place = F.coalesce(F.col(repository).cast("string"), F.lit("")) if repository else F.lit("")
     shared_dir(docs.sparkSession)
     value = F.coalesce(F.col(text), F.lit(""))
     found = F.concat(*[_matches(value, k) for k in range(len(KINDS))])
     rows = (docs.select(F.struct(*[F.col(c) for c in keep]).alias("kept"),
-                        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), found.alias("spans"))
+                        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), place.alias("place"), found.alias("spans"))
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    holders = (rows.select("owner", F.explode(F.array_distinct(F.col("spans.secret"))).alias("secret"))
-               .groupBy("secret", "owner").agg(F.count("*").alias("documents"))
-               .groupBy("secret").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners")))
+    holders = (rows.select("owner", "place", F.explode(F.array_distinct(F.col("spans.secret"))).alias("secret"))
+               .groupBy("secret", "owner", "place").agg(F.count("*").alias("documents"))
+               .groupBy("secret", "owner").agg(F.sum("documents").alias("documents"), F.count("*").alias("places"))
+               .groupBy("secret").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners"),
+                                      F.sum("places").alias("places")))
     owned = (rows.select("row", F.explode("spans").alias("span"))
              .select("row", "span.*").join(holders, "secret")
-             .withColumn("live", F.col("owners") <= live_owners)
+             .withColumn("live", (F.col("owners") <= live_owners) & (F.col("places") <= max(live_repositories, live_owners)))
              .where((F.col("kind") < BASE_KINDS) | F.col("live"))
              .groupBy("row").agg(F.array_sort(F.collect_list(
                  F.struct("start", "kind", "end", "documents", "owners", "live"))).alias("spans")))
@@ -88,7 +96,7 @@ def scan(docs: DataFrame, text: str = "text", owner: str = "source", out: str =
         s["documents"].alias("documents"), s["owners"].alias("owners"), s["live"].alias("live")))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,documents:bigint,owners:bigint,live:boolean>>")
     return (rows.select("row", "kept").join(owned, "row", "left")
-            .select("kept.*", F.coalesce(listed, none).alias(out)))
+            .select(F.col("kept").withField(out, F.coalesce(listed, none)).alias("kept")).select("kept.*"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import one_array
+from tillbook.llm.columns import free_name
 from tillbook.llm.components import components
 from tillbook.sources.tables import shared_dir
 
@@ -207,13 +208,14 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     or that have none, keep a row each. All columns are kept as they are.
     """
     found = _grouped(docs, doc_id, text, shingle, radius).checkpoint()
+    group, mark = free_name(docs, "component_id"), free_name(docs, "fingerprint")
     least = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    own = F.col(doc_id).eqNullSafe(F.col("component_id"))
+    own = F.col(doc_id).eqNullSafe(F.col(group))
     rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(least).alias("least"))
     if rows.where("rows > 1 AND least").isEmpty():
-        return docs.join(found.where(least).select("component_id"), own, "left_semi")
+        return docs.join(found.where(least).select(F.col("component_id").alias(group)), own, "left_semi")
     # Rows of a repeated id are told apart by their fingerprints, which takes reading them again.
-    chosen = found.where(least).groupBy("root", "component_id").agg(F.min("fingerprint").alias("_chosen"))
-    marked = with_fingerprints(docs, text, shingle, "_print")
-    kept = marked.join(chosen, own & (F.col("_print") == F.col("_chosen")), "left_semi")
-    return kept.dropDuplicates([doc_id, "_print"]).drop("_print")
+    chosen = found.where(least).groupBy("root", F.col("component_id").alias(group)).agg(F.min("fingerprint").alias("chosen"))
+    marked = with_fingerprints(docs, text, shingle, mark)
+    kept = marked.join(chosen.select(group, "chosen"), own & (marked[mark] == chosen["chosen"]), "left_semi")
+    return kept.dropDuplicates([doc_id, mark]).drop(mark)

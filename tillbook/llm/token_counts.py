@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import distinct_chunks, one_array, slices, text_bytes
+from tillbook.llm.columns import free_name
 from tillbook.sources.tables import shared_dir
 
 CACHE = "content binary, n_tokens long, version string"
@@ -137,8 +138,6 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache: str, text: str = "
     version = tokenizer_version(tokenizer_json)
     _append_missing(docs.select(digest.alias("content"), content.alias("text")), tokenizer_json, cache, version,
                     across_spaces)
-    key, rest = "content_digest", [c for c in docs.columns if c != out]
-    while key in rest:
-        key += "_"
+    key, rest = free_name(docs, "content_digest"), [c for c in docs.columns if c != out]
     stored = read_cache(docs.sparkSession, cache, version).select(F.col("content").alias(key), F.col("n_tokens").alias(out))
     return docs.select(*rest, digest.alias(key)).join(stored, key, "left").drop(key)

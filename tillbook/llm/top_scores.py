@@ -101,6 +101,7 @@ def exact_top_k(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "
     candidates = blocks(rows.select(*plain), _CANDIDATE_ROWS, whole).checkpoint()
     asked = blocks(rows.where(queries).select(*plain).dropDuplicates(["vec_id"]), _QUERY_ROWS, whole).checkpoint()
     longest, count = candidates.agg(F.max("longest"), F.count("*")).first()
+    asked_count = asked.count()
     bound = int((longest or 0) ** 2) + 1  # no inner product is larger than the product of the lengths
     if bound >= _EXACT:
         raise ValueError("vectors are too long for exact scores; choose a smaller scale")
@@ -108,7 +109,7 @@ def exact_top_k(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "
     def met(state: DataFrame) -> DataFrame:
         """Pairs of blocks, each query with its state, in the order of the block's ids."""
         listed = state.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("query_id", "low", "need"))).alias("state"))
-        return every_pair(asked.join(listed, "block"), candidates, count)
+        return every_pair(asked.join(listed, "block"), candidates, asked_count, count)
 
     @F.arrow_udf("array<long>")
     def listed_ids(ids: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ Blocks of queries meet blocks of candidates in an ordinary join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.chunks import one_array
 
 BLOCK = "ids binary, width long, single boolean, vectors binary, longest double"
-_SLICE_BLOCKS = 8  # candidate blocks that share one copy of the queries
+_TOGETHER = 8  # blocks of each side that meet in one task, at most
+_LEAST_TASKS = 32  # smaller tables are dealt finer
 
 
 def usable(vector: Column) -> Column:
@@ -83,14 +85,21 @@ def blocks(rows: DataFrame, size: int, change: Callable[[np.ndarray], np.ndarray
             .withColumn("block", F.monotonically_increasing_id()))
 
 
-def every_pair(queries: DataFrame, candidates: DataFrame, candidate_blocks: int) -> DataFrame:
+def every_pair(queries: DataFrame, candidates: DataFrame, query_blocks: int, candidate_blocks: int) -> DataFrame:
     """Each row of ``queries`` with each of ``candidates``, as structs of these names.
 
-    Candidates are dealt to slices, and each slice gets one copy of the queries.
+    Both are dealt to groups by their ``block``, and one task compares a group of
+    each, so a task's work grows with neither table.
     """
-    slices = max(1, -(-candidate_blocks // _SLICE_BLOCKS))
-    copies = queries.select(F.struct(*queries.columns).alias("query"),
-                            F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    dealt = candidates.select(F.struct(*candidates.columns).alias("candidate"),
-                              F.pmod(F.hash("block"), F.lit(slices)).alias("slice"))
-    return copies.join(dealt, "slice").select("query", "candidate")
+    side = min(_TOGETHER, max(1, math.isqrt(query_blocks * candidate_blocks // _LEAST_TASKS)))
+    groups, slices = (max(1, -(-n // side)) for n in (query_blocks, candidate_blocks))
+
+    def dealt(rows: DataFrame, name: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
+        # A stated number of partitions keeps Spark from joining small but slow tasks.
+        return rows.select(F.struct(*rows.columns).alias(name), F.pmod(F.hash("block"), F.lit(own_count)).alias(own),
+                           copies.alias(other)).repartition(2 * groups * slices, "group", "slice")
+
+    return (dealt(queries, "query", "group", groups, "slice", slices)
+            .join(dealt(candidates, "candidate", "slice", slices, "group", groups), ["group", "slice"])
+            .select("query", "candidate"))
