@@ -26,13 +26,20 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and those without a letter."""
+    """State the language of every document that has none, and drop those without any.
+
+    A stated ``lang`` stays; a null or undetermined one becomes the language that
+    the text is most like. Null and empty texts and those without a letter are
+    dropped. Repeated rows are treated alike; an empty table gives no rows.
+    """
     use_small_batches(spark)
     model = language_id.fit(docs)
     if not model.families:  # without labels to learn from, every text would be undetermined
         return docs.where(language_id.has_letter(F.col("text")))
     found = language_id.identify(docs, model, out="_language")
-    return found.where(F.col("_language.lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    guess = F.col("_language.lang_pred")
+    stated = F.coalesce(F.when(F.col("lang") != language_id.UNDETERMINED, F.col("lang")), guess)
+    return found.where(guess != language_id.UNDETERMINED).withColumn("lang", stated).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,14 +55,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials by a mark."""
+    """Replace credentials by a mark. Null and empty texts and repeated rows all stay; an empty table gives no rows."""
     found = secret_scan.scan(docs, out="_secrets", keep=tuple(docs.columns))
     text = secret_scan.redact(F.col("text"), F.col("_secrets"))
     return _with_text(found.withColumn("_text", text), "_text").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences, one row per piece."""
+    """The documents' tokens in training sequences, one row per piece.
+
+    A null or empty text is its end mark alone; repeated rows are documents each; an empty table gives no rows.
+    """
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
