@@ -359,8 +359,9 @@ def stock_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- many dates in one run --------------------------------------------------
 
 def history_first(reports: DataFrame) -> dt.date:
-    """The first Monday from the earliest report on; ``as_of`` if there is no report up to it."""
-    first = reports.agg(F.min(local_date(F.col("report_datetime"), CFG.tz))).first()[0]
+    """The first Monday from the earliest report with a valid day on; ``as_of`` if there is no report up to it."""
+    day = local_date(F.col("report_datetime"), CFG.tz)
+    first = reports.agg(F.min(F.when(day >= F.lit(CFG.earliest_valid_day), day))).first()[0]
     first = min(first or CFG.as_of, CFG.as_of)
     return first + dt.timedelta(days=-first.weekday() % 7)
 

@@ -55,7 +55,7 @@ def daily_revenue_forecast(reports: DataFrame, cfg: ReportConfig = DEFAULT_CONFI
     days = days.withColumn("weight", F.when(F.col("revenue").isNotNull(), F.pow(F.lit(0.5), age / half_life)))
 
     def mean(x: F.Column) -> F.Column:
-        return F.sum(F.col("weight") * x) / F.sum("weight")
+        return F.try_divide(F.sum(F.col("weight") * x), F.sum("weight"))  # very old days weigh nothing
 
     centre = days.groupBy("outlet_id", "weekday").agg(
         mean(F.col("revenue")).alias("mean"), F.count("revenue").alias("basis_days"))
