@@ -165,3 +165,16 @@ def test_planted_level_shifts_are_found(spark):
     found = sorted(map(tuple, level_shifts.revenue_level_shifts(spark.createDataFrame(rows, REPORTS)).collect()))
     assert [(r[0], r[1], r[3]) for r in found] == [(5, first.date(), 50), (5, first.date() + dt.timedelta(days=50), 70), (6, first.date(), 1)]
     assert found[0][5] is None and 50 < found[1][5] < 70 and found[2][4] == 0
+
+
+def test_orders_are_what_stock_does_not_cover(spark):
+    cfg, last = DEFAULT_CONFIG, dt.datetime(2025, 2, 24, 10, tzinfo=UTC)
+    lines = [(10 * day + s, s, last - dt.timedelta(days=day), "5", "2") for day in range(28) for s in (10, 11)]
+    ledger = [(1, 5, 10, last, "supply", D(4), D(4)), (2, 5, 10, last + dt.timedelta(days=3), "supply", D(90), D(94)),
+              (3, 5, 11, last, "balance", D(4), D(-3))]
+    rows = {r.product_name: r for r in demand.weekly_order_list(
+        spark.createDataFrame(ledger, STOCK_LEDGER), shop(spark, lines), cfg).collect()}
+    assert (rows["Brie"].in_stock, rows["Feta"].in_stock) == (4, -3)
+    assert all(r.expected_quantity == pytest.approx(14, rel=0.1) for r in rows.values())
+    assert rows["Brie"].order_quantity == pytest.approx(rows["Brie"].expected_quantity - 4)
+    assert rows["Feta"].order_quantity == rows["Feta"].expected_quantity
