@@ -7,6 +7,8 @@ the triangle inequality, a far fingerprint can have a partner on the near side
 only if it lies within the radius of the boundary; only then is it sent there
 as well. Every linked pair so meets in at least one shard, where further
 vantage distances rule out most comparisons and the rest are made exactly.
+A shard that many alike fingerprints make too large is cut into parts, and
+every two parts are compared in a task of their own.
 
 Shards return no pairs, only each fingerprint's link to its group within the
 shard, so a large group of copies yields as many rows as it has fingerprints.
@@ -140,8 +142,22 @@ def link_fingerprints(prints: DataFrame, column: str = "fingerprint", radius: in
                       shard_rows: int = 2000, sample_rows: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``radius`` bits, directly or in steps.
 
+    The parameters after it are those of :func:`deal_out`.
+    """
+    def join(group: pa.Table) -> pa.Table:
+        a, b = _local_groups(group["fingerprint"].to_numpy().view(np.uint64), radius)
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+    return (deal_out(prints, column, radius, shard_rows, sample_rows).groupBy("shard", "one", "two")
+            .applyInArrow(join, "a long, b long"))
+
+
+def deal_out(prints: DataFrame, column: str, radius: int, shard_rows: int, sample_rows: int) -> DataFrame:
+    """Each ``fingerprint`` with the shards, and the pairs of parts ``one`` and ``two`` of them, to compare it in.
+
     ``prints`` holds distinct fingerprints. Vantage boundaries are set on at
-    most ``sample_rows`` of them; that only evens out the shards.
+    most ``sample_rows`` of them; that only evens out the shards. A task compares
+    about ``8 * shard_rows`` fingerprints at most, however dense a region is.
     """
     count = prints.count()
     sample = np.array([r[0] for r in prints.select(column).limit(sample_rows).collect()], np.int64).view(np.uint64)
@@ -158,12 +174,14 @@ def link_fingerprints(prints: DataFrame, column: str = "fingerprint", radius: in
                         pa.array(shard[i:i + 100_000] * 2 + half),
                         pa.array(values[at[i:i + 100_000]].view(np.int64))], ["shard", "fingerprint"])
 
-    def join(group: pa.Table) -> pa.Table:
-        a, b = _local_groups(group["fingerprint"].to_numpy().view(np.uint64), radius)
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    return (prints.select(column).mapInArrow(deal, "shard long, fingerprint long")
-            .groupBy("shard").applyInArrow(join, "a long, b long"))
+    dealt = prints.select(column).mapInArrow(deal, "shard long, fingerprint long")
+    large = (dealt.groupBy("shard").count().where(F.col("count") > 8 * shard_rows)
+             .select("shard", F.ceil(F.col("count") / (4 * shard_rows)).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
+    return (dealt.join(large, "shard", "left")
+            .select("shard", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+            .select("shard", "fingerprint", F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
