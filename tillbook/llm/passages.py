@@ -6,16 +6,20 @@ windows mostly share one. All consecutive windows with the same minimiser
 travel as one string of words to the minimiser's bucket. There the windows are
 sorted by content and counted.
 
-Word groups that are common in a sample of the corpus come last in the order of
-hashes. A line that millions of texts hold thus draws no bucket full of its
-different surroundings. Equal strings within a block of texts are sent once:
-that they repeat is known on the spot, so a bucket gets at most one string per
-block for a passage, however many texts hold it.
+No bucket fills up with what many texts share. A sample that grows with the
+corpus shows which word groups and windows are frequent. Frequent word groups
+come last in the order of hashes, so a common line draws no bucket full of its
+different surroundings. Frequent windows are known to repeat wherever they are
+met and aren't sent at all. Of the rest, equal strings within a block of texts
+are sent once.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,8 @@ _BLOCK_BYTES = 2 << 20  # of text that is hashed at once
 _SHARED_BYTES = 6 << 20  # of text whose equal strings are sent once
 _WORDS_AT_ONCE = 1 << 16  # whose bytes are hashed together
 _BUCKET_BYTES = 4 << 20  # of strings, on average
+_SAMPLED = 1 / 2000  # of the texts at least; what 12,000 texts share is then in about 6 of the sample
+_MOST_FREQUENT = 1 << 20  # groups and windows that every task gets, at most 24 bytes each
 
 _RNG = np.random.default_rng(7)
 _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,6 +97,34 @@ class Words:
             return np.zeros(0, np.int64)
         return np.flatnonzero(self.line[n - 1:] == self.line[:len(self.line) - n + 1])
 
+    def texts(self, at: np.ndarray, n: int) -> Iterator[bytes]:
+        """The runs of ``n`` words that start at ``at``."""
+        for start, end in zip(self.starts[at].tolist(), self.ends[at + n - 1].tolist()):
+            yield self.data[start:end]
+
+    def digests(self, at: np.ndarray, n: int) -> np.ndarray:
+        """Digests of the runs' texts, as two numbers each."""
+        return np.frombuffer(b"".join(md5(t).digest() for t in self.texts(at, n)), np.int64).reshape(-1, 2)
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """Hashes of frequent word groups and windows, each in order, and the windows' digests."""
+
+    groups: np.ndarray
+    windows: np.ndarray
+    digests: np.ndarray
+
+    def holds(self, words: Words, at: np.ndarray, window: int) -> np.ndarray:
+        """Which of the windows at ``at`` are frequent."""
+        found = np.zeros(len(at), bool)
+        if len(at) and len(self.windows):
+            hashes = words.runs(window, _STEP)[at]
+            place = np.minimum(np.searchsorted(self.windows, hashes), len(self.windows) - 1)
+            maybe = np.flatnonzero(self.windows[place] == hashes)
+            found[maybe] = (words.digests(at[maybe], window) == self.digests[place[maybe]]).all(axis=1)
+        return found
+
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
@@ -111,9 +145,16 @@ def _order(words: Words, common: np.ndarray) -> np.ndarray:
     return half
 
 
-def _super_kmers(words: Words, window: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, first word and number of words of every super-k-mer."""
-    at = words.windows(window)
+def _stretches(words: Words, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of every stretch of neighbouring windows."""
+    line = words.line[at]
+    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1] + 1) | (line[1:] != line[:-1]))[:len(at)])
+    return at[first], np.diff(np.append(first, len(at))) + window - 1
+
+
+def _super_kmers(words: Words, at: np.ndarray, window: int,
+                 common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser, first word and number of words of every super-k-mer of the windows at ``at``."""
     if not len(at):
         return np.zeros(0, np.uint64), at, at
     least = _sliding_min(_order(words, common), window - GROUP + 1)[at]
@@ -140,46 +181,71 @@ def _plain(text: str) -> bytes:
     return b" ".join(text.encode().split())
 
 
-def _sent(keys: list[bytes], texts: list[bytes], window: int, buckets: int,
-          common: np.ndarray) -> Iterator[tuple]:
+def _sent(keys: list[bytes], texts: list[bytes], window: int, buckets: int, frequent: Frequent) -> Iterator[tuple]:
     """Rows of strings by bucket, and of spans already known to repeat."""
     known: dict[bytes, int] = {}
-    codes, owners, starts, sizes, minima = [], [], [], [], []
+    codes, minima = [], []
+    strings, repeated = [], []  # text, first word and number of words
     for a, b in _blocks(texts, _BLOCK_BYTES):
         words = Words(texts[a:b])
-        least, first, size = _super_kmers(words, window, common)
-        data = words.data
-        codes += [known.setdefault(data[s:e], len(known)) for s, e in zip(
+        at = words.windows(window)
+        often = frequent.holds(words, at, window)
+        least, first, size = _super_kmers(words, at[~often], window, frequent.groups)
+        codes += [known.setdefault(words.data[s:e], len(known)) for s, e in zip(
             words.starts[first].tolist(), words.ends[first + size - 1].tolist())]
-        line = words.line[first]
-        owners.append(line + a)
-        starts.append(first - words.first[line])
-        sizes.append(size)
         minima.append(least)
-    if not codes:
+        for found, (word, count) in ((strings, (first, size)), (repeated, _stretches(words, at[often], window))):
+            line = words.line[word]
+            found.append(np.stack([line + a, word - words.first[line], count]))
+    if not minima:
         return
-    code = np.array(codes)
-    owner, start, size, least = map(np.concatenate, (owners, starts, sizes, minima))
+    code, least = np.array(codes, np.int64), np.concatenate(minima)
+    owner, start, size = np.concatenate(strings, axis=1)
     digests = np.frombuffer(b"".join(keys), "S16")
-    often = np.bincount(code) > 1
-    local = np.flatnonzero(often[code])
-    for i in range(0, len(local), 20_000):
-        part = local[i:i + 20_000]
-        yield (int(least[part[0]] % np.uint64(buckets)), None, digests[owner[part]].tobytes(),
-               start[part].astype("<i4").tobytes(), (start[part] + size[part]).astype("<i4").tobytes())
+    often = np.bincount(code, minlength=1) > 1
+    local = np.concatenate([*repeated, np.stack([owner, start, size])[:, often[code]]], axis=1)
+    for i in range(0, local.shape[1], 20_000):
+        text, first, count = local[:, i:i + 20_000]
+        own = digests[text].tobytes()
+        yield (zlib.crc32(own) % buckets, None, own, first.astype("<i4").tobytes(), (first + count).astype("<i4").tobytes())
     _, single = np.unique(code, return_index=True)
+    if not len(single):
+        return
     bucket = (least[single] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     single, bucket = single[order], bucket[order]
     place = np.where(often[code[single]], -1, start[single]).astype("<i4")
-    strings = list(known)
+    texts_sent = list(known)
     pack = zstandard.ZstdCompressor(level=3)
     cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
     for a, b in zip(cuts, cuts[1:]):
-        lines = pack.compress(b"\n".join([strings[c] for c in code[single[a:b]].tolist()]))
+        lines = pack.compress(b"\n".join([texts_sent[c] for c in code[single[a:b]].tolist()]))
         yield int(bucket[a]), lines, digests[owner[single[a:b]]].tobytes(), place[a:b].tobytes(), None
 
 
+def _equal_windows(words: Words, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the windows that puts equal ones side by side, and where new ones begin.
+
+    Hashes find the equal windows; their words are then compared, so that no
+    clash of hashes passes for a repetition.
+    """
+    hashes = words.runs(window, _STEP)[at]
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[:len(at)]
+    alike = np.flatnonzero(~new)
+    clash = [i for i, one, other in zip(alike.tolist(), words.texts(at[order[alike]], window),
+                                        words.texts(at[order[alike - 1]], window)) if one != other]
+    firsts = np.append(np.flatnonzero(new), len(at))
+    for group in np.unique(np.searchsorted(firsts, clash, "right") - 1).tolist() if clash else ():
+        a, b = firsts[group:group + 2]
+        texts = list(words.texts(at[order[a:b]], window))
+        by_text = sorted(range(b - a), key=texts.__getitem__)
+        order[a:b] = order[a:b][by_text]
+        new[a + 1:b] = [texts[i] != texts[j] for i, j in zip(by_text, by_text[1:])]
+    return order, new
+
+
 def _counted(strings: list[bytes], places: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Spans of repeated windows: index of the string, first word, end word."""
     known: dict[bytes, int] = {}
@@ -187,48 +253,53 @@ def _counted(strings: list[bytes], places: np.ndarray, window: int) -> tuple[np.
     weight = np.bincount(code, np.where(places < 0, 2, 1))
     words = Words(list(known))
     at = words.windows(window)
-    one, two = words.runs(window, _STEP)[at], words.runs(window, _STEP_TOO)[at]
-    order = np.argsort(one)
-    one, two = one[order], two[order]
-    new = np.ones(len(at), bool)
-    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    order, new = _equal_windows(words, at, window)
     group = np.cumsum(new) - 1
     total = np.bincount(group, weight[words.line[at[order]]])
     repeated = np.zeros(len(at), bool)
     repeated[order] = total[group] > 1
-    at = at[repeated]
-    if not len(at):
-        return at, at, at
-    line = words.line[at]
-    head = np.ones(len(at), bool)
-    head[1:] = (at[1:] != at[:-1] + 1) | (line[1:] != line[:-1])
-    first = np.flatnonzero(head)
-    last = np.append(first[1:], len(at)) - 1
-    own = words.first[line[first]]
-    spans = np.stack([at[first] - own, at[last] - own + window], axis=1)
+    first, size = _stretches(words, at[repeated], window)
+    if not len(first):
+        return first, first, first
+    line = words.line[first]
+    first = first - words.first[line]
     # Every string with a place of its own gets the spans of its text.
-    offsets = np.searchsorted(line[first], np.arange(len(known) + 1))
+    offsets = np.searchsorted(line, np.arange(len(known) + 1))
     placed = np.flatnonzero(places >= 0)
-    found, ends = gather(spans, offsets, code[placed])
+    found, ends = gather(np.stack([first, first + size], axis=1), offsets, code[placed])
     index = np.repeat(placed, np.diff(ends))
     return index, found[:, 0] + places[index], found[:, 1] + places[index]
 
 
-def _common_groups(docs: DataFrame, count: int, sample_docs: int) -> np.ndarray:
-    """Hashes of word groups that over 1 in 500 sampled texts hold."""
-    sample = docs.select("text").sample(min(1.0, sample_docs / max(count, 1)), seed=1)
+def _frequent(docs: DataFrame, count: int, sample_docs: int, window: int) -> Frequent:
+    """Word groups and windows that over 1 in 500 sampled texts hold; in a large corpus, rarer ones too."""
+    share = min(1.0, max(sample_docs / max(count, 1), _SAMPLED))
+    sample = docs.select("text").sample(share, seed=1)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column(0):
                 plain = _plain(text.as_py())
-                if plain:
-                    found = np.unique(Words([plain]).runs(GROUP, _STEP))
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["h"])
+                if not plain:
+                    continue
+                words = Words([plain])
+                groups = np.unique(words.runs(GROUP, _STEP)).view(np.int64)
+                none = pa.nulls(len(groups), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(groups), none, none], ["h", "a", "b"])
+                hashes, at = np.unique(words.runs(window, _STEP), return_index=True)
+                for i in range(0, len(at), 50_000):
+                    digests = words.digests(at[i:i + 50_000], window)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                        hashes[i:i + 50_000].view(np.int64), digests[:, 0], digests[:, 1])], ["h", "a", "b"])
 
     often = max(4, sample_docs // 500)
-    rows = sample.mapInArrow(groups, "h long").groupBy("h").count().where(F.col("count") > often).collect()
-    return np.sort(np.array([r.h for r in rows], np.int64).view(np.uint64))
+    rows = (sample.mapInArrow(parts, "h long, a long, b long").groupBy("h", "a", "b").count()
+            .where(F.col("count") > often).orderBy(F.desc("count")).limit(_MOST_FREQUENT).drop("count").toArrow())
+    h = rows["h"].to_numpy().view(np.uint64)
+    whole = rows["a"].is_valid().to_numpy()
+    order = np.flatnonzero(whole)[np.argsort(h[whole], kind="stable")]
+    digests = np.stack([rows[c].fill_null(0).to_numpy()[order] for c in ("a", "b")], axis=1)
+    return Frequent(np.sort(h[~whole]), h[order], digests)
 
 
 def _keep(text: str | None, spans: list[int] | None) -> tuple[str, int, int]:
@@ -251,7 +322,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
 
     A null, empty or shorter text loses nothing; null gives an empty ``kept``.
     All rows stay; repeated rows repeat each other. An empty table gives none.
-    ``sample_docs`` texts decide only which word groups choose buckets.
+    A sample of ``sample_docs`` texts, or 1 in 2,000 if that is more, only decides
+    how the work is shared out.
     """
     shared_dir(docs.sparkSession)
     docs = docs.drop(out)
@@ -260,7 +332,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     texts = keyed.select(F.col(own).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = max(8, 3 * (size or 0) // _BUCKET_BYTES)
-    common = _common_groups(texts, count, sample_docs)
+    frequent = _frequent(texts, count, sample_docs, window)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,7 +352,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
     names = ["bucket", "lines", "keys", "starts", "ends"]
 
     def rows(keys: list[bytes], lines: list[bytes]) -> Iterator[pa.RecordBatch]:
-        sent = list(_sent(keys, lines, window, buckets, common))
+        sent = list(_sent(keys, lines, window, buckets, frequent))
         if sent:
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
                 zip(*sent), [pa.int64()] + [pa.binary()] * 4)], names)
