@@ -67,6 +67,18 @@ def test_clean_load_quarantines_once(spark):
     assert sorted(r.transaction_id for r in clean.collect()) == [1, 2, 9]
 
 
+def test_replayed_batches_are_set_aside_once(spark):
+    root = tempfile.mkdtemp(prefix="aside-", dir=ingest_root(spark))
+    clean = ingest.KeyedTable(f"{root}/clean", "transaction_id", "local_date")
+    aside = ingest.quarantine_table(f"{root}/quarantine", "transaction_id")
+    far = spark.createDataFrame([(70_000_008, *LINES[7][1:])], TRANSACTIONS)  # its id is in another range
+    for batch in (frame(spark, [0, 4, 7]), far, frame(spark, [7, 6, 4, 0]), far):
+        ingest.ingest_transactions(batch, clean, aside, dt.date(2025, 2, 24))
+    assert sorted((r.transaction_id, r.reason) for r in aside.read(spark).collect()) == [
+        (5, "null_outlet"), (7, "before_earliest_day"), (8, "null_time"), (70_000_008, "null_time")]
+    assert [r.transaction_id for r in clean.read(spark).collect()] == [1]
+
+
 def test_reconciliation_either_side_first(spark, dims):
     stocks, products = dims
     reports = spark.createDataFrame([(1, 5, t("2025-01-15 18:00:00"), D("400.00"), 4),

@@ -31,7 +31,7 @@ from tillbook.functions.measures import safe_ratio
 from tillbook.functions.timecols import weekday0
 from tillbook.operators import quality as qa
 from tillbook.operators import reports as rep
-from tillbook.sources.tables import Inputs
+from tillbook.sources.tables import Inputs, shared_dir
 
 MAD_TO_SIGMA = 1.4826
 
@@ -97,6 +97,8 @@ def revenue_anomaly_model(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, th
         .withColumn("weekday", weekday0(F.col("local_date")).cast("int")) \
         .withColumns({"revenue": F.col("reported_revenue").cast("double"),
                       "ratio": safe_ratio(F.col("reported_revenue"), F.col("expected_revenue")).cast("double")})
+    shared_dir(days.sparkSession)
+    days = days.checkpoint()  # few rows, used five times, that take reading all sale lines
     centre = days.groupBy("outlet_id", "weekday").agg(_median("revenue").alias("typical_revenue"))
     spread = (days.join(centre, ["outlet_id", "weekday"])
               .withColumn("dev", F.abs(F.col("revenue") - F.col("typical_revenue")))

@@ -2,7 +2,8 @@
 
 A load conforms the raw rows to the declared schema, adds the local day,
 splits off invalid rows with the first rule they break, and keeps one row per
-id (copies of an id are identical). Both outputs are written partitioned, the
+id. Copies of an id are identical, so they break the same rule: rows are split
+first, and each is shuffled once, with its own side. Both outputs are written partitioned, the
 clean table by ``local_date``, the quarantine by ``reason``. A load writes whole
 new tables into new folders: nothing of an earlier load can stay behind, and
 readers of the old tables are not disturbed.
@@ -33,6 +34,12 @@ def _first_reason(rules: list[tuple[str, F.Column]]) -> F.Column:
     return reason
 
 
+def _split(tagged: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows without and with a ``reason``, each ``key`` once."""
+    clean, bad = tagged.where(F.col("reason").isNull()), tagged.where(F.col("reason").isNotNull())
+    return clean.dropDuplicates([key]).select(*columns), bad.dropDuplicates([key]).select(*columns, "reason")
+
+
 def split_transactions(raw: DataFrame, load_date: dt.date,
                        cfg: ReportConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) movements; text is kept byte for byte."""
@@ -46,10 +53,7 @@ def split_transactions(raw: DataFrame, load_date: dt.date,
         ("before_earliest_day", day < F.lit(cfg.earliest_valid_day)),
         ("after_load_date", day > F.lit(load_date)),
     ])
-    tagged = rows.withColumn("reason", reason).dropDuplicates(["transaction_id"])
-    clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_TRANSACTION_COLUMNS)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*CLEAN_TRANSACTION_COLUMNS, "reason")
-    return clean, quarantine
+    return _split(rows.withColumn("reason", reason), "transaction_id", CLEAN_TRANSACTION_COLUMNS)
 
 
 def split_reports(raw: DataFrame, load_date: dt.date,
@@ -59,10 +63,7 @@ def split_reports(raw: DataFrame, load_date: dt.date,
     reason = _first_reason([
         ("after_load_date", F.col("local_date") > F.lit(load_date)),
     ])
-    tagged = rows.withColumn("reason", reason).dropDuplicates(["report_id"])
-    clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_REPORT_COLUMNS)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*CLEAN_REPORT_COLUMNS, "reason")
-    return clean, quarantine
+    return _split(rows.withColumn("reason", reason), "report_id", CLEAN_REPORT_COLUMNS)
 
 
 def write_replacing(df: DataFrame, path: str, partition: str) -> None:

@@ -79,20 +79,33 @@ class KeyedTable:
 
 # --- clean tables -----------------------------------------------------------
 
+_ID_RANGE = 10_000_000
+
+
+def quarantine_table(path: str, key: str) -> KeyedTable:
+    """Rows set aside. Parted by ranges of ids, which every row has: a batch reads only
+    the ranges that it holds, however many rows broke the same rules before."""
+    return KeyedTable(path, key, "id_range")
+
+
+def _set_aside(bad: DataFrame, quarantine: KeyedTable) -> None:
+    quarantine.merge(bad.withColumn("id_range", F.floor(F.col(quarantine.key) / _ID_RANGE)))
+
+
 def ingest_transactions(batch: DataFrame, clean: KeyedTable, quarantine: KeyedTable, load_date: dt.date,
                         cfg: ReportConfig = DEFAULT_CONFIG) -> None:
-    """Merge one batch of raw movements into the clean and quarantine tables."""
+    """Merge one batch of raw movements into the clean table and a ``quarantine_table``."""
     good, bad = loads.split_transactions(batch, load_date, cfg)
     clean.merge(good)
-    quarantine.merge(bad)
+    _set_aside(bad, quarantine)
 
 
 def ingest_reports(batch: DataFrame, clean: KeyedTable, quarantine: KeyedTable, load_date: dt.date,
                    cfg: ReportConfig = DEFAULT_CONFIG) -> None:
-    """Merge one batch of raw reports into the clean and quarantine tables."""
+    """Merge one batch of raw reports into the clean table and a ``quarantine_table``."""
     good, bad = loads.split_reports(batch, load_date, cfg)
     clean.merge(good)
-    quarantine.merge(bad)
+    _set_aside(bad, quarantine)
 
 
 def sale_lines_of(batch: DataFrame, stocks: DataFrame, products: DataFrame,
