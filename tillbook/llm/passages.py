@@ -17,7 +17,7 @@ are sent once.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import md5
 
@@ -32,7 +32,7 @@ from tillbook.llm.columns import free_name
 from tillbook.sources.tables import shared_dir
 
 GROUP = 3  # words whose hashes compete to be the minimiser
-_BLOCK_BYTES = 2 << 20  # of text that is hashed at once
+_BLOCK_BYTES = 1 << 19  # of text that is hashed at once
 _SHARED_BYTES = 6 << 20  # of text whose equal strings are sent once
 _WORDS_AT_ONCE = 1 << 16  # whose bytes are hashed together
 _BUCKET_BYTES = 4 << 20  # of strings, on average
@@ -275,31 +275,32 @@ def _frequent(docs: DataFrame, count: int, sample_docs: int, window: int) -> Fre
     """Word groups and windows that over 1 in 500 sampled texts hold; in a large corpus, rarer ones too."""
     share = min(1.0, max(sample_docs / max(count, 1), _SAMPLED))
     sample = docs.select("text").sample(share, seed=1)
+    often = max(4, sample_docs // 500)
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                plain = _plain(text.as_py())
-                if not plain:
-                    continue
-                words = Words([plain])
-                groups = np.unique(words.runs(GROUP, _STEP)).view(np.int64)
-                none = pa.nulls(len(groups), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(groups), none, none], ["h", "a", "b"])
-                hashes, at = np.unique(words.runs(window, _STEP), return_index=True)
-                for i in range(0, len(at), 50_000):
-                    digests = words.digests(at[i:i + 50_000], window)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                        hashes[i:i + 50_000].view(np.int64), digests[:, 0], digests[:, 1])], ["h", "a", "b"])
+    def frequent(parts: Callable[[Words], Iterator[list[np.ndarray]]], columns: list[str]) -> pa.Table:
+        def all_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for plain in filter(None, (_plain(text.as_py()) for text in batch.column(0))):
+                    for found in parts(Words([plain])):
+                        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], columns)
 
-    often = max(4, sample_docs // 500)
-    rows = (sample.mapInArrow(parts, "h long, a long, b long").groupBy("h", "a", "b").count()
-            .where(F.col("count") > often).orderBy(F.desc("count")).limit(_MOST_FREQUENT).drop("count").toArrow())
-    h = rows["h"].to_numpy().view(np.uint64)
-    whole = rows["a"].is_valid().to_numpy()
-    order = np.flatnonzero(whole)[np.argsort(h[whole], kind="stable")]
-    digests = np.stack([rows[c].fill_null(0).to_numpy()[order] for c in ("a", "b")], axis=1)
-    return Frequent(np.sort(h[~whole]), h[order], digests)
+        counts = sample.mapInArrow(all_parts, ", ".join(f"{c} long" for c in columns)).groupBy(*columns).count()
+        return counts.where(F.col("count") > often).orderBy(F.desc("count")).limit(_MOST_FREQUENT).toArrow()
+
+    groups = np.sort(frequent(lambda words: [[np.unique(words.runs(GROUP, _STEP))]], ["h"])["h"].to_numpy().view(np.uint64))
+
+    def windows(words: Words) -> Iterator[list[np.ndarray]]:
+        """Only windows of nothing but frequent groups can be frequent."""
+        at = words.windows(window)
+        if len(at):
+            at = at[_sliding_min(np.isin(words.runs(GROUP, _STEP), groups), window - GROUP + 1)[at]]
+            hashes, first = np.unique(words.runs(window, _STEP)[at], return_index=True)
+            for i in range(0, len(first), 50_000):
+                yield [hashes[i:i + 50_000], *words.digests(at[first[i:i + 50_000]], window).T.copy()]
+
+    hashes, *digests = (c.to_numpy() for c in frequent(windows, ["h", "a", "b"]).select(["h", "a", "b"]).columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return Frequent(groups, hashes.view(np.uint64)[order], np.stack(digests, axis=1)[order])
 
 
 def _keep(text: str | None, spans: list[int] | None) -> tuple[str, int, int]:
