@@ -117,6 +117,20 @@ def test_merge_reads_only_the_days_of_the_batch(spark, dims):
     assert {r.local_date for r in stored.collect()} == {day}
 
 
+def test_compacted_copy_goes_on_where_the_table_stopped(spark):
+    root = tempfile.mkdtemp(prefix="compact-", dir=ingest_root(spark))
+    table = ingest.KeyedTable(f"{root}/lines", "transaction_id", "local_date")
+    day = dt.date(2025, 1, 15)
+    for i in range(5):
+        table.merge(spark.createDataFrame([(i, day), (10 + i, day + dt.timedelta(days=i % 2))], "transaction_id long, local_date date"))
+    assert len(table.read(spark).inputFiles()) > 2
+    copy = table.compacted(spark, f"{root}/compacted")
+    assert len(copy.read(spark).inputFiles()) == 2
+    copy.merge(spark.createDataFrame([(3, day), (99, day)], "transaction_id long, local_date date"))
+    assert sorted(r.transaction_id for r in copy.read(spark).collect()) == [*range(5), *range(10, 15), 99]
+    assert table.read(spark).count() == 10
+
+
 def test_unreadable_table_is_not_taken_for_an_empty_one(spark):
     root = tempfile.mkdtemp(prefix="broken-", dir=ingest_root(spark))
     table = ingest.KeyedTable(root, "transaction_id", "local_date")

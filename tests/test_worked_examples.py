@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tillbook.config import DEFAULT_CONFIG
-from tillbook.operators import quality, sequences, stock_ledger
+from tillbook.operators import assortment, quality, sequences, stock_flow, stock_ledger
 from tillbook.sources.tables import PRODUCTS, REPORTS, STOCK_LEDGER, STOCKS, TRANSACTIONS, Inputs
 
 CFG = DEFAULT_CONFIG.with_as_of("2025-02-24")  # shops are two hours ahead of UTC
@@ -112,3 +112,38 @@ def test_monthly_statement_and_days_of_cover(ledger, shop):
         (february, 77, None, None, None, D(0), D(0), D(0), D(0), D(1), D(2), None)}
     cover = stock_ledger.stock_cover(rows, inputs.stocks, inputs.products, CFG).collect()
     assert {tuple(r) for r in cover} == {(10, 5, "Gouda", D(5), D(4), D("8.8")), (77, None, None, D(2), D(0), None)}
+
+
+def test_ageing_stock_sells_the_oldest_first(spark):
+    rows = [(1, 5, 10, utc("2025-02-01 08:00"), "supply", D(10), D(10)),
+            (2, 5, 10, utc("2025-02-14 08:00"), "supply", D(20), None),
+            (3, 5, 10, utc("2025-02-20 08:00"), "balance", D(7), None),  # one a day
+            (4, 5, 20, utc("2025-01-01 08:00"), "supply", D(5), D(5)),  # never sold
+            (5, 5, 30, utc("2025-02-01 08:00"), "supply", D(4), D(10)),  # behind 6 that were there before
+            (6, 5, 30, utc("2025-02-23 08:00"), "balance", D(7), None),  # the old stock and one more
+            (7, 5, 40, utc("2025-02-24 23:00"), "supply", D(9), None)]  # on the next local day
+    stocks = spark.createDataFrame([(10, 1, 5), (10, 1, 5), (20, None, 5)], STOCKS)
+    products = spark.createDataFrame([(1, "Gouda", "кг")], PRODUCTS)
+    found = stock_flow.ageing_stock(spark.createDataFrame(rows + rows[:2], STOCK_LEDGER), stocks, products, CFG)
+    assert sorted(tuple(r) for r in found.drop("product_name").collect()) == [
+        (10, 1, 5, 23, D(3), 3.0, 0.0), (10, 2, 5, 10, D(20), 23.0, 3.0), (20, 4, 5, 54, D(5), None, 5.0),
+        (30, 5, None, 23, D(3), 3.0, 0.0)]
+    assert {r.product_name for r in found.where("stock_id = 10").collect()} == {"Gouda"}
+
+
+def test_product_classes(spark):
+    def line(i, stock, weeks_ago, price, quantity=D(1)):
+        at = utc("2025-02-24 10:00") - dt.timedelta(weeks=weeks_ago)
+        return i, 5, stock, at, "balance", "Gouda", price and D(price), quantity, None
+
+    lines = [line(i, 1, i, 40) for i in range(12)]  # 480 of 600, every week
+    lines += [line(20 + i, 2, 2 * i, 15) for i in range(6)]  # begins at 80 percent, every second week
+    lines += [line(30, 3, 4, 30), line(31, 4, 4, None), line(32, 5, 4, 9, D(-1))]
+    lines += [line(40, 3, 12, 5000)]  # too long ago
+    inputs = Inputs(spark.createDataFrame(lines + lines[:3], TRANSACTIONS), spark.createDataFrame([], REPORTS),
+                    spark.createDataFrame([(i, i, 5) for i in range(1, 6)], STOCKS),
+                    spark.createDataFrame([(i, "Gouda", "кг") for i in range(1, 6)], PRODUCTS))
+    found = {r.product_id: (r.revenue, r.value_class, r.variation and round(r.variation, 3), r.demand_class)
+             for r in assortment.product_classes(inputs, CFG).collect()}
+    assert found == {1: (D(480), "A", 0.0, "X"), 2: (D(90), "B", 1.0, "Y"), 3: (D(30), "C", 3.317, "Z"),
+                     4: (D(0), "C", 3.317, "Z"), 5: (D(-9), "C", None, "Z")}

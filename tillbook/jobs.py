@@ -356,6 +356,12 @@ def stock_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.loss_report(_ledger(spark, data_dir), _inputs(spark, data_dir), CFG)
 
 
+def ageing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every delivery, and how much of it will get too old before it is sold."""
+    i = _inputs(spark, data_dir)
+    return flow.ageing_stock(_ledger(spark, data_dir), i.stocks, i.products, CFG)
+
+
 # --- many dates in one run --------------------------------------------------
 
 def history_first(reports: DataFrame) -> dt.date:
@@ -434,6 +440,11 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return asm.bought_together(_inputs(spark, data_dir), CFG)
 
 
+def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outlet's products by their share of its revenue and by how steadily they sell."""
+    return asm.product_classes(_inputs(spark, data_dir), CFG)
+
+
 # --- loads ------------------------------------------------------------------
 
 LOAD_DATE = CFG.as_of

@@ -3,11 +3,14 @@
 - ``bought_together``: product sets that share many receipts;
 - ``price_response``: how the quantity sold follows the price;
 - ``similar_names``: misspelled names on sale lines and the catalog names they resemble;
-- ``sales_cube``: totals by month, outlet and product at every level.
+- ``sales_cube``: totals by month, outlet and product at every level;
+- ``product_classes``: which products earn an outlet's money, and how steadily they sell.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +157,36 @@ def bought_together(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, min_shar
     chance = (found.withColumn("product", F.explode("products")).join(shares, "product")
               .groupBy("products", "receipts").agg(F.product("share").alias("chance")))
     return chance.select("products", "receipts", (F.col("receipts") / F.lit(max(total, 1)) / F.col("chance")).alias("lift"))
+
+
+def product_classes(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, weeks: int = 12) -> DataFrame:
+    """The value class (A, B, C) and demand class (X, Y, Z) of every product that an outlet sold in the last ``weeks``.
+
+    Products are lined up by revenue, ties by id: those that begin within the first 80
+    percent of the outlet's revenue are A, within 95 percent B, others C, and so are
+    products without revenue. ``variation`` is the standard deviation of the weekly
+    quantity over its mean, weeks without a sale counting as 0; X sells steadily (up
+    to 0.5), Y less so (up to 1), Z now and then. It is null, and the class Z, if the
+    quantities don't add up to more than 0.
+    """
+    first = cfg.as_of - dt.timedelta(days=7 * weeks - 1)
+    lines = sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg, first, cfg.as_of, ("product_id",))
+    week = F.floor(F.date_diff(F.lit(cfg.as_of), "local_date") / 7)
+    sold = (lines.groupBy("outlet_id", "product_id", week.alias("week"))
+            .agg(sum0(sal.line_revenue()).alias("revenue"), sum0("product_qty").cast("decimal(18,3)").alias("quantity"))
+            .groupBy("outlet_id", "product_id")
+            .agg(F.sum("revenue").cast("decimal(38,5)").alias("revenue"),
+                 (F.sum("quantity").cast("double") / weeks).alias("mean"),
+                 (F.sum(F.col("quantity") * F.col("quantity")).cast("double") / weeks).alias("square")))
+    # A window holds one row for each product of an outlet, never its sale lines.
+    outlet = Window.partitionBy("outlet_id")
+    line = outlet.orderBy(F.desc("revenue"), "product_id").rowsBetween(Window.unboundedPreceding, -1)
+    earned = F.greatest("revenue", F.lit(0))
+    share = 100 * F.coalesce(F.sum(earned).over(line), F.lit(0)) / F.sum(earned).over(outlet)
+    spread = F.sqrt(F.greatest(F.col("square") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    variation = F.col("variation")
+    return (sold.withColumn("share", F.when(F.col("revenue") > 0, share))
+            .withColumn("variation", F.when(F.col("mean") > 0, spread / F.col("mean")))
+            .select("outlet_id", "product_id", "revenue",
+                    F.when(F.col("share") < 80, "A").when(F.col("share") < 95, "B").otherwise("C").alias("value_class"),
+                    "variation", F.when(variation <= 0.5, "X").when(variation <= 1, "Y").otherwise("Z").alias("demand_class")))

@@ -2,14 +2,17 @@
 
 - ``age_layers``: which delivery each sale or write-off used up, first in, first out;
 - ``lost_sales``: what a position would have sold while it was empty;
-- ``loss_report``: write-offs and shortages in money.
+- ``loss_report``: write-offs and shortages in money;
+- ``ageing_stock``: what is left of each delivery, and how much of it will get too old.
 
-All three follow a position's movements in order. A few positions hold a large
+All of them follow a position's movements in order. A few positions hold a large
 share of them, so every such sequence is cut into buckets (see ``sequences``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +34,8 @@ def _up_to(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
     return rows.withColumn("day", local_date(F.col("movement_datetime"), cfg.tz)).where(F.col("day") <= F.lit(cfg.as_of))
 
 
-def age_layers(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pairs of a delivery and a sale or write-off that share units, with the goods' age.
-
-    A position's units are numbered in the order they come in, and again in the
-    order they go out; equal numbers are the same unit. Every movement covers a
-    run of numbers. Put in order, the first numbers of all runs cut the line into
-    pieces, each of which lies in the latest delivery and the latest sale begun.
-    """
+def _counted(ledger: DataFrame, cfg: ReportConfig) -> tuple[DataFrame, DataFrame]:
+    """Every movement with what had come and gone up to it, and each position's opening stock and totals."""
     signed = led.signed_quantity()
     rows = (_up_to(ledger, cfg).withColumn("signed", signed).where(F.col("signed").isNotNull())
             .withColumns({"came": F.when(F.col("signed") > 0, F.col("signed")),
@@ -53,6 +50,18 @@ def age_layers(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     stock = moved.groupBy("stock_id").agg(
         F.greatest(F.coalesce(F.min(F.when(F.col("balance_after").isNotNull(), place))["before"], F.lit(0)), F.lit(0))
         .alias("opening"), sum0("came").alias("all_came"), sum0("went").alias("all_went"), F.count("*").alias("moves"))
+    return moved, stock
+
+
+def age_layers(ledger: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pairs of a delivery and a sale or write-off that share units, with the goods' age.
+
+    A position's units are numbered in the order they come in, and again in the
+    order they go out; equal numbers are the same unit. Every movement covers a
+    run of numbers. Put in order, the first numbers of all runs cut the line into
+    pieces, each of which lies in the latest delivery and the latest sale begun.
+    """
+    moved, stock = _counted(ledger, cfg)
     kind = "struct<id:bigint,day:date>"
     nobody = F.struct(F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("date").alias("day"))
     who = F.struct(F.col("movement_id").alias("id"), "day")
@@ -171,3 +180,31 @@ def loss_report(ledger: DataFrame, inputs: Inputs, cfg: ReportConfig = DEFAULT_C
     return months.join(takings, ["outlet_id", "month"], "left").select(
         "outlet_id", "month", "written_off", "missing", "unpriced", revenue.alias("reported_revenue"),
         round_even(share, 2).alias("loss_pct"))
+
+
+def ageing_stock(ledger: DataFrame, stocks: DataFrame, products: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG,
+                 shelf_days: int = 30) -> DataFrame:
+    """What is left of each delivery on ``as_of``, and how much of it will not be sold within ``shelf_days`` of arrival.
+
+    Goods leave in the order they came, at the pace of the last seven days.
+    ``days_to_sell`` says when the delivery's last unit will be sold, after all that
+    came before it; it is null for positions that sold nothing. ``at_risk`` is the
+    quantity to mark down or move to another outlet.
+    """
+    moved, stock = _counted(ledger, cfg)
+    began = F.col("opening") + F.col("total_came") - F.col("came")  # units that came before this delivery
+    left = (moved.where(F.col("came").isNotNull()).join(stock, "stock_id")
+            .withColumn("quantity", F.least(F.col("came"), began + F.col("came") - F.col("all_went")))
+            .where(F.col("quantity") > 0)
+            .select("stock_id", F.col("movement_id").alias("in_id"), F.date_diff(F.lit(cfg.as_of), "day").alias("age_days"),
+                    "quantity", F.greatest(began - F.col("all_went"), F.lit(0)).cast("double").alias("ahead")))
+    week = cfg.as_of - dt.timedelta(days=6)
+    sold = (_up_to(ledger.where(within_instants(F.col("movement_datetime"), week, cfg.as_of)), cfg)
+            .where((F.col("day") >= F.lit(week)) & (F.col("movement_type") == "balance"))
+            .groupBy("stock_id").agg((F.greatest(sum0("quantity"), F.lit(0)).cast("double") / 7).alias("pace")))
+    pace, quantity = F.coalesce("pace", F.lit(0.0)), F.col("quantity").cast("double")
+    in_time = pace * F.greatest(F.lit(shelf_days) - F.col("age_days"), F.lit(0)) - F.col("ahead")
+    return (left.join(sold, "stock_id", "left").join(led.positions(stocks, products), "stock_id", "left").select(
+        "stock_id", "in_id", "outlet_id", "product_name", "age_days", F.col("quantity").cast("decimal(18,3)").alias("quantity"),
+        F.when(pace > 0, (F.col("ahead") + quantity) / pace).alias("days_to_sell"),
+        (quantity - F.least(F.greatest(in_time, F.lit(0.0)), quantity)).alias("at_risk")))

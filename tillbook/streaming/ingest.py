@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,16 @@ class KeyedTable:
         rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
         return values
 
+    def compacted(self, spark: SparkSession, path: str) -> KeyedTable:
+        """A copy of the table in the new folder ``path``, with few files in each partition.
+
+        Every batch adds a file to each partition that it touches, so late rows
+        leave many small ones. Copy the table between two batches and go on with
+        the copy; a copy that was cut off is left alone, and made anew elsewhere.
+        """
+        loads.write_new(self.read(spark), path, self.partition)
+        return replace(self, path=path)
+
 
 # --- clean tables -----------------------------------------------------------
 
