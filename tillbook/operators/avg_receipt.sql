@@ -1,61 +1,5 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-),
-pos AS (
-  SELECT DISTINCT stock_id, product_id FROM stocks WHERE product_id IS NOT NULL
-), sl AS (
-  SELECT DISTINCT t.transaction_id, t.outlet_id, t.transaction_datetime, t.transaction_type,
-         t.transaction_product_name, t.transaction_product_price, t.product_qty, p.product_unit,
-         t.balance_after, CAST(timezone('Europe/Chisinau', t.transaction_datetime) AS DATE) AS local_date
-  FROM outlet_transactions t
-  JOIN pos ON t.stock_id = pos.stock_id
-  JOIN products p ON p.product_id = pos.product_id
-  WHERE t.transaction_type = 'balance' AND t.outlet_id IS NOT NULL
-),
-wk AS (
-  SELECT transaction_id, outlet_id, local_date, transaction_product_name,
-         CAST(transaction_product_price * product_qty AS DECIMAL(25,5)) AS revenue,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN 'кг' ELSE product_unit END AS product_unit,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN 200.00 ELSE transaction_product_price END AS transaction_product_price,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN product_qty * 0.2 ELSE product_qty END AS product_qty
-  FROM sl
-  WHERE local_date BETWEEN DATE '${as_of}' - 6 AND DATE '${as_of}'
-),
-wt AS (
-  SELECT outlet_id, year(local_date) AS year, strftime(local_date, '%W') AS week_number,
-         coalesce(sum(report_revenue), 0) AS revenue, coalesce(sum(report_purchases), 0) AS purchases
-  FROM rr GROUP BY ALL
-), base AS (
-  SELECT outlet_id, avg(CAST(revenue AS DOUBLE) / nullif(purchases, 0)) AS baseline FROM wt GROUP BY outlet_id
-), cur AS (
-  SELECT outlet_id,
-         coalesce(sum(report_revenue) FILTER (WHERE local_date >= DATE '${as_of}' - 6), 0) AS rev,
-         coalesce(sum(report_purchases) FILTER (WHERE local_date >= DATE '${as_of}' - 6), 0) AS purch
-  FROM rr GROUP BY outlet_id
-), rk AS (
-  SELECT cur.outlet_id, CAST(round_even(rev, 2) AS DECIMAL(18,2)) AS reported_revenue,
-         CAST(purch AS BIGINT) AS customers,
-         CAST(CAST((CASE WHEN CAST(purch * 100 AS HUGEINT) IS NULL OR CAST(purch * 100 AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT))) > abs(CAST(purch * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) - (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT)))) // abs(CAST(purch * 100 AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT))) < abs(CAST(purch * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) - (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT)))) // abs(CAST(purch * 100 AS HUGEINT))) WHEN (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) - (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT)))) // abs(CAST(purch * 100 AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) - (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT)))) // abs(CAST(purch * 100 AS HUGEINT))) ELSE (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) - (((CASE WHEN CAST(purch * 100 AS HUGEINT) < 0 THEN -CAST(rev * 100 AS HUGEINT) ELSE CAST(rev * 100 AS HUGEINT) END) % abs(CAST(purch * 100 AS HUGEINT)) + abs(CAST(purch * 100 AS HUGEINT))) % abs(CAST(purch * 100 AS HUGEINT)))) // abs(CAST(purch * 100 AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 1 AS DECIMAL(18,0)) AS avg_receipt,
-         CAST(round_even(baseline, 0) AS DECIMAL(18,0)) AS baseline_receipt
-  FROM cur JOIN base USING (outlet_id)
-), ex AS (
-  SELECT outlet_id, CAST(round_even(coalesce(sum(revenue), 0), 2) AS DECIMAL(18,2)) AS expected_revenue
-  FROM wk GROUP BY outlet_id
-), kpi AS (
-  SELECT coalesce(rk.outlet_id, ex.outlet_id) AS outlet_id,
-         coalesce(rk.reported_revenue, 0) AS reported_revenue,
-         coalesce(ex.expected_revenue, 0) AS expected_revenue,
-         coalesce(rk.customers, 0) AS customers, rk.avg_receipt, rk.baseline_receipt
-  FROM rk FULL OUTER JOIN ex ON rk.outlet_id = ex.outlet_id
-), kpis AS (
-  SELECT outlet_id, CAST(reported_revenue AS DECIMAL(18,2)) AS reported_revenue,
-         CAST(expected_revenue AS DECIMAL(18,2)) AS expected_revenue, customers, avg_receipt, baseline_receipt,
-         CAST(CAST((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) IS NULL OR CAST(expected_revenue * 100 AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT))) > abs(CAST(expected_revenue * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT))) < abs(CAST(expected_revenue * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) WHEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) ELSE (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS revenue_deviation_pct,
-         CAST(CAST((CASE WHEN CAST(baseline_receipt AS HUGEINT) IS NULL OR CAST(baseline_receipt AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT))) > abs(CAST(baseline_receipt AS HUGEINT)) THEN (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) - (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT)))) // abs(CAST(baseline_receipt AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT))) < abs(CAST(baseline_receipt AS HUGEINT)) THEN (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) - (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT)))) // abs(CAST(baseline_receipt AS HUGEINT))) WHEN (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) - (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT)))) // abs(CAST(baseline_receipt AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) - (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT)))) // abs(CAST(baseline_receipt AS HUGEINT))) ELSE (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) - (((CASE WHEN CAST(baseline_receipt AS HUGEINT) < 0 THEN -CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) ELSE CAST((avg_receipt - baseline_receipt) * 10000 AS HUGEINT) END) % abs(CAST(baseline_receipt AS HUGEINT)) + abs(CAST(baseline_receipt AS HUGEINT))) % abs(CAST(baseline_receipt AS HUGEINT)))) // abs(CAST(baseline_receipt AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS receipt_deviation_pct
-  FROM kpi
-)
+WITH ${reports_so_far},
+${sale_lines},
+${week_lines},
+${week_kpis}
 SELECT outlet_id, avg_receipt FROM rk

@@ -1,8 +1,2 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-)
+WITH ${reports_so_far}
 SELECT report_id, outlet_id, local_date, report_revenue FROM rr WHERE local_date <= DATE '${as_of}' - 6

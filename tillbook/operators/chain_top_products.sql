@@ -1,23 +1,5 @@
-WITH pos AS (
-  SELECT DISTINCT stock_id, product_id FROM stocks WHERE product_id IS NOT NULL
-), sl AS (
-  SELECT DISTINCT t.transaction_id, t.outlet_id, t.transaction_datetime, t.transaction_type,
-         t.transaction_product_name, t.transaction_product_price, t.product_qty, p.product_unit,
-         t.balance_after, CAST(timezone('Europe/Chisinau', t.transaction_datetime) AS DATE) AS local_date
-  FROM outlet_transactions t
-  JOIN pos ON t.stock_id = pos.stock_id
-  JOIN products p ON p.product_id = pos.product_id
-  WHERE t.transaction_type = 'balance' AND t.outlet_id IS NOT NULL
-),
-wk AS (
-  SELECT transaction_id, outlet_id, local_date, transaction_product_name,
-         CAST(transaction_product_price * product_qty AS DECIMAL(25,5)) AS revenue,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN 'кг' ELSE product_unit END AS product_unit,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN 200.00 ELSE transaction_product_price END AS transaction_product_price,
-         CASE WHEN starts_with(transaction_product_name, 'Шевр') THEN product_qty * 0.2 ELSE product_qty END AS product_qty
-  FROM sl
-  WHERE local_date BETWEEN DATE '${as_of}' - 6 AND DATE '${as_of}'
-),
+WITH ${sale_lines},
+${week_lines},
 byname AS (SELECT transaction_product_name AS product_name, coalesce(sum(revenue), 0) AS revenue,
   count(DISTINCT outlet_id) AS outlets FROM wk WHERE transaction_product_name IS NOT NULL GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_name) AS INTEGER) AS rank, product_name,

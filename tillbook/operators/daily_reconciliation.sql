@@ -1,21 +1,5 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-),
-pos AS (
-  SELECT DISTINCT stock_id, product_id FROM stocks WHERE product_id IS NOT NULL
-), sl AS (
-  SELECT DISTINCT t.transaction_id, t.outlet_id, t.transaction_datetime, t.transaction_type,
-         t.transaction_product_name, t.transaction_product_price, t.product_qty, p.product_unit,
-         t.balance_after, CAST(timezone('Europe/Chisinau', t.transaction_datetime) AS DATE) AS local_date
-  FROM outlet_transactions t
-  JOIN pos ON t.stock_id = pos.stock_id
-  JOIN products p ON p.product_id = pos.product_id
-  WHERE t.transaction_type = 'balance' AND t.outlet_id IS NOT NULL
-),
+WITH ${reports_so_far},
+${sale_lines},
 dr AS (SELECT outlet_id, local_date, coalesce(sum(report_revenue), 0) AS rev, count(*) AS reports FROM rr GROUP BY ALL
 ), dl AS (SELECT outlet_id, local_date, coalesce(sum(transaction_product_price * product_qty), 0) AS exp, count(*) AS lines
   FROM sl WHERE local_date <= DATE '${as_of}' GROUP BY ALL
@@ -27,5 +11,5 @@ dr AS (SELECT outlet_id, local_date, coalesce(sum(report_revenue), 0) AS rev, co
   FROM dr FULL OUTER JOIN dl ON dr.outlet_id = dl.outlet_id AND dr.local_date = dl.local_date
 )
 SELECT outlet_id, local_date, reported_revenue, expected_revenue,
-  CAST(CAST((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) IS NULL OR CAST(expected_revenue * 100 AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT))) > abs(CAST(expected_revenue * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT))) < abs(CAST(expected_revenue * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) WHEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT))) ELSE (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) - (((CASE WHEN CAST(expected_revenue * 100 AS HUGEINT) < 0 THEN -CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) ELSE CAST((reported_revenue - expected_revenue) * 1000000 AS HUGEINT) END) % abs(CAST(expected_revenue * 100 AS HUGEINT)) + abs(CAST(expected_revenue * 100 AS HUGEINT))) % abs(CAST(expected_revenue * 100 AS HUGEINT)))) // abs(CAST(expected_revenue * 100 AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS deviation_pct, reports, lines
+  CAST(round_even(CAST((reported_revenue - expected_revenue) * 1000000 AS DOUBLE) / nullif(expected_revenue * 100, 0), 0) * 0.01 AS DECIMAL(18,2)) AS deviation_pct, reports, lines
 FROM j

@@ -1,10 +1,4 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-),
+WITH ${reports_so_far},
 days AS (SELECT DISTINCT outlet_id, local_date FROM rr
 ), spans AS (SELECT outlet_id, min(local_date) AS f, max(local_date) AS l FROM days GROUP BY outlet_id
 ), cal AS (SELECT outlet_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS local_date FROM spans)

@@ -1,21 +1,5 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-),
-pos AS (
-  SELECT DISTINCT stock_id, product_id FROM stocks WHERE product_id IS NOT NULL
-), sl AS (
-  SELECT DISTINCT t.transaction_id, t.outlet_id, t.transaction_datetime, t.transaction_type,
-         t.transaction_product_name, t.transaction_product_price, t.product_qty, p.product_unit,
-         t.balance_after, CAST(timezone('Europe/Chisinau', t.transaction_datetime) AS DATE) AS local_date
-  FROM outlet_transactions t
-  JOIN pos ON t.stock_id = pos.stock_id
-  JOIN products p ON p.product_id = pos.product_id
-  WHERE t.transaction_type = 'balance' AND t.outlet_id IS NOT NULL
-),
+WITH ${reports_so_far},
+${sale_lines},
 l AS (
   SELECT outlet_id, local_date, transaction_datetime,
          lag(transaction_datetime) OVER (PARTITION BY outlet_id ORDER BY transaction_datetime, transaction_id) AS prev

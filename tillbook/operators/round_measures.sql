@@ -1,11 +1,5 @@
-WITH r AS (
-  SELECT DISTINCT report_id, outlet_id, report_datetime, report_revenue, report_purchases,
-         CAST(timezone('Europe/Chisinau', report_datetime) AS DATE) AS local_date
-  FROM reports
-), rr AS (
-  SELECT * FROM r WHERE local_date <= DATE '${as_of}'
-)
+WITH ${reports_so_far}
 SELECT report_id,
-  CAST(CAST((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) IS NULL OR CAST(report_purchases * 100 AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT))) > abs(CAST(report_purchases * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT)))) // abs(CAST(report_purchases * 100 AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT))) < abs(CAST(report_purchases * 100 AS HUGEINT)) THEN (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT)))) // abs(CAST(report_purchases * 100 AS HUGEINT))) WHEN (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT)))) // abs(CAST(report_purchases * 100 AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT)))) // abs(CAST(report_purchases * 100 AS HUGEINT))) ELSE (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases * 100 AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases * 100 AS HUGEINT)) + abs(CAST(report_purchases * 100 AS HUGEINT))) % abs(CAST(report_purchases * 100 AS HUGEINT)))) // abs(CAST(report_purchases * 100 AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 1 AS DECIMAL(18,0)) AS revenue_0,
-  CAST(CAST((CASE WHEN CAST(report_purchases AS HUGEINT) IS NULL OR CAST(report_purchases AS HUGEINT) = 0 THEN NULL WHEN 2*(((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT))) > abs(CAST(report_purchases AS HUGEINT)) THEN (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT)))) // abs(CAST(report_purchases AS HUGEINT)))+1 WHEN 2*(((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT))) < abs(CAST(report_purchases AS HUGEINT)) THEN (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT)))) // abs(CAST(report_purchases AS HUGEINT))) WHEN (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT)))) // abs(CAST(report_purchases AS HUGEINT))) % 2 = 0 THEN (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT)))) // abs(CAST(report_purchases AS HUGEINT))) ELSE (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) - (((CASE WHEN CAST(report_purchases AS HUGEINT) < 0 THEN -CAST(report_revenue * 100 AS HUGEINT) ELSE CAST(report_revenue * 100 AS HUGEINT) END) % abs(CAST(report_purchases AS HUGEINT)) + abs(CAST(report_purchases AS HUGEINT))) % abs(CAST(report_purchases AS HUGEINT)))) // abs(CAST(report_purchases AS HUGEINT)))+1 END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS revenue_2
+  CAST(round_even(CAST(report_revenue * 100 AS DOUBLE) / nullif(report_purchases * 100, 0), 0) AS DECIMAL(18,0)) AS revenue_0,
+  CAST(round_even(CAST(report_revenue * 100 AS DOUBLE) / nullif(report_purchases, 0), 0) * 0.01 AS DECIMAL(18,2)) AS revenue_2
 FROM r WHERE report_revenue IS NOT NULL
