@@ -115,6 +115,9 @@ def test_merge_reads_only_the_days_of_the_batch(spark, dims):
     scan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "2025-01-15" in scan.split("PartitionFilters")[1]
     assert {r.local_date for r in stored.collect()} == {day}
+    assert all(f"local_date={day}" in file for file in stored.inputFiles())  # other days are not even listed
+    assert table.read(spark, [dt.date(2001, 1, 1)]) is None and table.read(spark, []) is None
+    assert table.read(spark, [dt.date(2001, 1, 1), day]).count() == stored.count()
 
 
 def test_compacted_copy_goes_on_where_the_table_stopped(spark):

@@ -49,12 +49,19 @@ class KeyedTable:
     partition: str
 
     def read(self, spark: SparkSession, values: list | None = None) -> DataFrame | None:
-        """The stored table, or only its partitions for ``values`` (pruned when the
-        plan is made); None if nothing is stored yet."""
+        """The stored table, or only its partitions for ``values``; None if nothing is stored there yet.
+
+        Of the other partitions, not even the files are listed, so a batch costs the
+        same however long the history is.
+        """
+        reader, path = spark.read, self.path
+        if values is not None:
+            reader = reader.option("basePath", self.path)
+            path = f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
         try:
-            stored = spark.read.parquet(self.path)
+            stored = reader.parquet(path)
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no such folder, or no file in it
                 return None
             raise
         if values is not None:
