@@ -122,37 +122,38 @@ def bought_together(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, min_shar
                     max_size: int = 3) -> DataFrame:
     """Sets of 2 to ``max_size`` products that at least ``min_share`` of all receipts hold together.
 
-    Sets grow by one product at a time. A receipt is kept as the products chosen
-    so far and those that may still follow; receipts alike in both are one row
-    with a count, as in a prefix tree. Products that are too rare beside the
-    chosen ones are dropped before the next step.
+    Sets grow by one product at a time. Receipts with the same products are one
+    basket with a count. A basket is kept as the products chosen so far and those
+    that may still follow. Products that are too rare beside the chosen ones are
+    dropped by a join before the next step, so its work grows with what is left
+    of the baskets, however many products sell often.
     """
     shared_dir(inputs.products.sparkSession)
     lines = number_receipts(_product_lines(inputs, cfg).select("outlet_id", "transaction_id", "transaction_datetime", "product_id"))
     receipts = (lines.groupBy("outlet_id", "receipt").agg(F.array_sort(F.collect_set("product_id")).alias("rest"))
-                .groupBy("rest").agg(F.count("*").alias("receipts")).checkpoint())
+                .groupBy("rest").agg(F.count("*").alias("receipts"))
+                .withColumn("basket", F.monotonically_increasing_id()).checkpoint())
     total = receipts.agg(F.sum("receipts")).first()[0] or 0
     least = min_share * total - 1e-9
 
-    state = receipts.select(F.array().cast("array<bigint>").alias("chosen"), "rest", "receipts")
+    state = receipts.select("basket", "receipts", F.array().cast("array<bigint>").alias("chosen"), "rest")
     single = found = None
     for size in range(1, max_size + 1):
         if size > 1:
             step = F.explode(F.transform("rest", lambda x, i: F.struct(
                 F.concat("chosen", F.array(x)).alias("chosen"), F.slice("rest", i + 2, F.size("rest")).alias("rest"))))
-            state = (state.where(F.size("rest") > 1).select(step.alias("x"), "receipts").select("x.*", "receipts")
-                     .where(F.size("rest") > 0).groupBy("chosen", "rest").agg(F.sum("receipts").alias("receipts")).checkpoint())
-        counts = (state.withColumn("product", F.explode("rest")).groupBy("chosen", "product")
-                  .agg(F.sum("receipts").alias("receipts")).where(F.col("receipts") >= least).checkpoint())
+            state = state.where(F.size("rest") > 1).select("basket", "receipts", step.alias("x")).select("basket", "receipts", "x.*")
+        following = state.select("basket", "receipts", "chosen", F.explode("rest").alias("product"))
+        counts = (following.groupBy("chosen", "product").agg(F.sum("receipts").alias("receipts"))
+                  .where(F.col("receipts") >= least).checkpoint())
         sets = counts.select(F.concat("chosen", F.array("product")).alias("products"), "receipts")
         if size == 1:
             single = counts
         else:
             found = sets if found is None else found.union(sets)
-        follow = counts.groupBy("chosen").agg(F.collect_list("product").alias("allowed"))
-        if size == 1:  # one row, with at most as many products as a mean receipt holds / min_share
-            follow = F.broadcast(follow)
-        state = state.join(follow, "chosen").select("chosen", "receipts", F.array_intersect("rest", "allowed").alias("rest"))
+        if size < max_size:
+            state = (following.join(counts.select("chosen", "product"), ["chosen", "product"], "left_semi")
+                     .groupBy("basket", "receipts", "chosen").agg(F.array_sort(F.collect_list("product")).alias("rest")).checkpoint())
     shares = single.select("product", (F.col("receipts") / F.lit(max(total, 1))).alias("share"))
     chance = (found.withColumn("product", F.explode("products")).join(shares, "product")
               .groupBy("products", "receipts").agg(F.product("share").alias("chance")))
