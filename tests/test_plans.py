@@ -58,3 +58,11 @@ def test_sale_lines_are_read_once(spark, data_dir, name):
 
 def test_expected_revenue_needs_no_sorted_aggregation(spark, data_dir):
     assert "SortAggregate" not in plan_of(jobs.expected_revenue(spark, data_dir))
+
+
+@pytest.mark.parametrize("name", ["name_drift"])
+def test_copies_are_looked_for_after_the_shuffle(spark, data_dir, name):
+    """Not before it, where a task would have to sort its whole share of the lines."""
+    lines = plan_of(getattr(jobs, name)(spark, data_dir)).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(transaction_id" in line)
+    assert not any("Aggregate" in line and "transaction_id" in line for line in lines[shuffle:])

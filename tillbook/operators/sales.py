@@ -63,9 +63,11 @@ def one_per_id(lines: DataFrame) -> DataFrame:
 
     Deduplicating on the id alone lets the optimizer drop every column the
     caller does not use before the shuffle; deduplicating whole rows would
-    keep them all as grouping keys.
+    keep them all as grouping keys. The lines are shuffled first: copies are
+    rare, so looking for them before the shuffle would sort every task's whole
+    share of the lines, names included, to drop next to nothing.
     """
-    return lines.dropDuplicates(["transaction_id"])
+    return lines.repartition("transaction_id").dropDuplicates(["transaction_id"])
 
 
 def join_product_unit(transactions: DataFrame, stocks: DataFrame, products: DataFrame) -> DataFrame:
