@@ -60,7 +60,7 @@ def test_expected_revenue_needs_no_sorted_aggregation(spark, data_dir):
     assert "SortAggregate" not in plan_of(jobs.expected_revenue(spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["name_drift"])
+@pytest.mark.parametrize("name", ["name_drift", "heavy_hitter_products"])
 def test_copies_are_looked_for_after_the_shuffle(spark, data_dir, name):
     """Not before it, where a task would have to sort its whole share of the lines."""
     lines = plan_of(getattr(jobs, name)(spark, data_dir)).splitlines()
