@@ -156,3 +156,15 @@ def test_load_for_an_earlier_date_leaves_nothing_of_a_later_one(spark):
     assert all(not clean & bad and clean | bad == set(range(1, 10)) for clean, bad in found)
     with pytest.raises(Exception):  # a stored table is never overwritten
         loads.load_transactions(raw, f"{root}/later/clean", f"{root}/later/quarantine", dt.date(2025, 1, 14))
+
+
+def test_long_backlog_takes_few_batches(spark):
+    root = tempfile.mkdtemp(prefix="backlog-", dir=ingest_root(spark))
+    schema = spark.range(1).schema
+    seen = []
+    for start in (0, 9):  # the second time, the stream goes on where it stopped
+        spark.range(start, start + 9, 1, 9).write.mode("append").parquet(f"{root}/source")
+        ingest.run_file_stream(spark, f"{root}/source", schema, f"{root}/progress",
+                               lambda batch: seen.append([r.id for r in batch.collect()]))
+    assert sorted(i for batch in seen for i in batch) == list(range(18))
+    assert len(seen) <= 4

@@ -18,6 +18,7 @@ read) lives in the query's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -33,7 +34,6 @@ from tillbook.functions.timecols import local_date
 from tillbook.operators import quality as qa
 from tillbook.operators import sales as sal
 from tillbook.sources import loads
-from tillbook.sources.tables import shared_dir
 
 
 @dataclass(frozen=True)
@@ -71,15 +71,16 @@ class KeyedTable:
     def merge(self, batch: DataFrame) -> list:
         """Append the rows of ``batch`` whose key is not stored yet; return the batch's partition values.
 
-        The batch is checkpointed once, so it is computed once. Of the stored
-        table, only the partitions that the batch touches are read.
+        The batch is read twice, first only for its partition values: that costs
+        less than to store a copy of it. Its rows and the stored ones meet by key
+        alone, in one shuffle for both resends and copies. Of the stored table,
+        only the partitions that the batch touches are read.
         """
-        shared_dir(batch.sparkSession)
-        rows = batch.dropDuplicates([self.key]).checkpoint(eager=True)
-        values = [r[0] for r in rows.select(self.partition).where(F.col(self.partition).isNotNull()).distinct().collect()]
+        values = [r[0] for r in batch.select(self.partition).where(F.col(self.partition).isNotNull()).distinct().collect()]
+        rows = batch.repartition(self.key).dropDuplicates([self.key])
         stored = self.read(batch.sparkSession, values)
         if stored is not None:
-            rows = rows.join(stored.select(self.partition, self.key), [self.partition, self.key], "left_anti")
+            rows = rows.join(stored.select(self.key), self.key, "left_anti")
         rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
         return values
 
@@ -260,14 +261,20 @@ def current_week_totals(rec: Reconciliation, spark: SparkSession) -> DataFrame:
 # --- file streams -------------------------------------------------------------
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,
-                    handle: Callable[[DataFrame], None], files_per_batch: int = 1, name: str | None = None) -> None:
+                    handle: Callable[[DataFrame], None], files_per_batch: int = 1, name: str | None = None,
+                    most_batches: int = 2) -> None:
     """Process every file present in ``source_dir`` that the checkpoint has not seen, then stop.
 
-    Runs with the ``availableNow`` trigger in micro-batches of at most
-    ``files_per_batch`` files. Calling it again later (a restart) resumes
-    from the checkpoint and reads only new files.
+    Runs with the ``availableNow`` trigger in micro-batches of
+    ``files_per_batch`` files. Late rows make nearly every batch touch most days
+    and read what is stored for them. So a long backlog is worked off in larger
+    batches, ``most_batches`` at most: otherwise the history would be read again
+    for every few files. Calling it again later (a restart) resumes from the
+    checkpoint and reads only new files.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    present = len(spark.read.schema(schema).parquet(source_dir).inputFiles())
+    stream = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", max(files_per_batch, math.ceil(present / most_batches)))
               .parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: handle(df))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
