@@ -168,3 +168,21 @@ def test_long_backlog_takes_few_batches(spark):
                                lambda batch: seen.append([r.id for r in batch.collect()]))
     assert sorted(i for batch in seen for i in batch) == list(range(18))
     assert len(seen) <= 4
+
+
+def test_merge_shuffles_each_row_once(spark, monkeypatch):
+    """Copies within a batch, of a stored row and on a busy day are dropped where the rows are written."""
+    monkeypatch.setattr(ingest, "_TASK_ROWS", 3)  # a day of eight rows is spread over several tasks
+    table = ingest.KeyedTable(f"{tempfile.mkdtemp(prefix='once-', dir=ingest_root(spark))}/lines", "transaction_id", "local_date")
+    day = dt.date(2025, 1, 15)
+    rows = [(i % 8, day, f"line {i % 8}") for i in range(16)] + [(100, day + dt.timedelta(days=1), None)] * 2
+    batch = spark.createDataFrame(rows, "transaction_id long, local_date date, name string")
+    plans = []
+    new = ingest.KeyedTable.new_rows
+    monkeypatch.setattr(ingest.KeyedTable, "new_rows", lambda *args: plans.append(new(*args)) or plans[-1])
+    assert sorted(table.merge(batch)) == [day, day + dt.timedelta(days=1)]
+    table.merge(batch.union(spark.createDataFrame([(9, day, "line 9")], batch.schema)))
+    assert sorted((r.transaction_id, r.name) for r in table.read(spark).collect()) == [
+        *((i, f"line {i}") for i in range(8)), (9, "line 9"), (100, None)]
+    for plan in plans:
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

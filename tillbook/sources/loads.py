@@ -34,15 +34,27 @@ def _first_reason(rules: list[tuple[str, F.Column]]) -> F.Column:
     return reason
 
 
-def _split(tagged: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows without and with a ``reason``, each ``key`` once."""
+def _split(tagged: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows without and with a ``reason``, copies included."""
     clean, bad = tagged.where(F.col("reason").isNull()), tagged.where(F.col("reason").isNotNull())
-    return clean.dropDuplicates([key]).select(*columns), bad.dropDuplicates([key]).select(*columns, "reason")
+    return clean.select(*columns), bad.select(*columns, "reason")
+
+
+def _once(sides: tuple[DataFrame, DataFrame], key: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``key`` once. Copies are rare, so they are looked for after the shuffle, not in every task before it."""
+    clean, bad = (side.repartition(key).dropDuplicates([key]) for side in sides)
+    return clean, bad
 
 
 def split_transactions(raw: DataFrame, load_date: dt.date,
                        cfg: ReportConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) movements; text is kept byte for byte."""
+    """(clean, quarantine) movements, each id once; text is kept byte for byte."""
+    return _once(sort_out_transactions(raw, load_date, cfg), "transaction_id")
+
+
+def sort_out_transactions(raw: DataFrame, load_date: dt.date,
+                          cfg: ReportConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_transactions``, with all copies, for callers that drop them themselves."""
     day = F.col("local_date")
     rows = raw.withColumn("local_date", local_date(F.col("transaction_datetime"), cfg.tz))
     reason = _first_reason([
@@ -53,17 +65,23 @@ def split_transactions(raw: DataFrame, load_date: dt.date,
         ("before_earliest_day", day < F.lit(cfg.earliest_valid_day)),
         ("after_load_date", day > F.lit(load_date)),
     ])
-    return _split(rows.withColumn("reason", reason), "transaction_id", CLEAN_TRANSACTION_COLUMNS)
+    return _split(rows.withColumn("reason", reason), CLEAN_TRANSACTION_COLUMNS)
 
 
 def split_reports(raw: DataFrame, load_date: dt.date,
                   cfg: ReportConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) reports; several reports of a day are all kept."""
+    """(clean, quarantine) reports, each id once; several reports of a day are all kept."""
+    return _once(sort_out_reports(raw, load_date, cfg), "report_id")
+
+
+def sort_out_reports(raw: DataFrame, load_date: dt.date,
+                     cfg: ReportConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_reports``, with all copies, for callers that drop them themselves."""
     rows = raw.withColumn("local_date", local_date(F.col("report_datetime"), cfg.tz))
     reason = _first_reason([
         ("after_load_date", F.col("local_date") > F.lit(load_date)),
     ])
-    return _split(rows.withColumn("reason", reason), "report_id", CLEAN_REPORT_COLUMNS)
+    return _split(rows.withColumn("reason", reason), CLEAN_REPORT_COLUMNS)
 
 
 def write_replacing(df: DataFrame, path: str, partition: str) -> None:

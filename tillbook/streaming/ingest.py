@@ -23,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ from tillbook.operators import quality as qa
 from tillbook.operators import sales as sal
 from tillbook.sources import loads
 
+_TASK_ROWS = 1_000_000  # of one partition that a task merges, about
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -68,22 +70,37 @@ class KeyedTable:
             stored = stored.where(F.col(self.partition).isin(values))
         return stored
 
-    def merge(self, batch: DataFrame) -> list:
-        """Append the rows of ``batch`` whose key is not stored yet; return the batch's partition values.
+    def merge(self, batch: DataFrame, touched: DataFrame | None = None) -> list:
+        """Append the rows of ``batch`` whose key is not stored yet; return the partition values it touches.
 
         The batch is read twice, first only for its partition values: that costs
-        less than to store a copy of it. Its rows and the stored ones meet by key
-        alone, in one shuffle for both resends and copies. Of the stored table,
-        only the partitions that the batch touches are read.
+        less than to store a copy of it. Where joins make it costly to read,
+        ``touched`` may give the values instead; it may hold more than the batch.
+
+        Copies share a partition. So rows are shuffled once, by partition, and meet
+        their copies and the stored keys where they are written. A partition with
+        very many rows is spread over several tasks by key. Of the stored table, only
+        the partitions that the batch touches are read.
         """
-        values = [r[0] for r in batch.select(self.partition).where(F.col(self.partition).isNotNull()).distinct().collect()]
-        rows = batch.repartition(self.key).dropDuplicates([self.key])
-        stored = self.read(batch.sparkSession, values)
-        if stored is not None:
-            rows = rows.join(stored.select(self.key), self.key, "left_anti")
-        rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+        sizes = ((batch if touched is None else touched).where(F.col(self.partition).isNotNull())
+                 .groupBy(self.partition).count().collect())
+        values = [r[0] for r in sizes]
+        tasks = max((math.ceil(r[1] / _TASK_ROWS) for r in sizes), default=1)
+        new = self.new_rows(batch, self.read(batch.sparkSession, values), tasks)
+        new.write.mode("append").partitionBy(self.partition).parquet(self.path)
         return values
 
+    def new_rows(self, batch: DataFrame, stored: DataFrame | None, tasks: int) -> DataFrame:
+        """One row of ``batch`` for every key that is not ``stored``, each partition in at most ``tasks`` tasks."""
+        rows = batch.withColumn("_stored", F.lit(False))
+        if stored is not None:
+            rows = rows.unionByName(stored.select(self.key, self.partition, F.lit(True).alias("_stored")),
+                                    allowMissingColumns=True)
+        spread = [self.partition, "_share"]
+        first = F.row_number().over(Window.partitionBy(*spread, self.key).orderBy(F.desc("_stored")))
+        return (rows.withColumn("_share", F.pmod(F.hash(self.key), F.lit(tasks))).repartition(*spread)
+                .withColumn("_first", first).where((F.col("_first") == 1) & ~F.col("_stored")).select(*batch.columns))
+
     def compacted(self, spark: SparkSession, path: str) -> KeyedTable:
         """A copy of the table in the new folder ``path``, with few files in each partition.
 
@@ -113,7 +130,7 @@ def _set_aside(bad: DataFrame, quarantine: KeyedTable) -> None:
 def ingest_transactions(batch: DataFrame, clean: KeyedTable, quarantine: KeyedTable, load_date: dt.date,
                         cfg: ReportConfig = DEFAULT_CONFIG) -> None:
     """Merge one batch of raw movements into the clean table and a ``quarantine_table``."""
-    good, bad = loads.split_transactions(batch, load_date, cfg)
+    good, bad = loads.sort_out_transactions(batch, load_date, cfg)
     clean.merge(good)
     _set_aside(bad, quarantine)
 
@@ -121,25 +138,35 @@ def ingest_transactions(batch: DataFrame, clean: KeyedTable, quarantine: KeyedTa
 def ingest_reports(batch: DataFrame, clean: KeyedTable, quarantine: KeyedTable, load_date: dt.date,
                    cfg: ReportConfig = DEFAULT_CONFIG) -> None:
     """Merge one batch of raw reports into the clean table and a ``quarantine_table``."""
-    good, bad = loads.split_reports(batch, load_date, cfg)
+    good, bad = loads.sort_out_reports(batch, load_date, cfg)
     clean.merge(good)
     _set_aside(bad, quarantine)
 
 
+def _sales_of(batch: DataFrame, cfg: ReportConfig) -> DataFrame:
+    lines = sal.filter_sale_type(batch.where(F.col("outlet_id").isNotNull()
+                                             & F.col("transaction_datetime").isNotNull()), cfg.sale_type)
+    return lines.withColumn("local_date", local_date(F.col("transaction_datetime"), cfg.tz))
+
+
 def sale_lines_of(batch: DataFrame, stocks: DataFrame, products: DataFrame,
                   cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sale lines of a raw batch with their unit and local day (no date validity rule)."""
-    lines = sal.filter_sale_type(batch.where(F.col("outlet_id").isNotNull()
-                                             & F.col("transaction_datetime").isNotNull()), cfg.sale_type)
-    lines = sal.join_product_unit(lines, stocks, products)
-    return lines.select(*sal.SALE_COLUMNS).withColumn(
-        "local_date", local_date(F.col("transaction_datetime"), cfg.tz))
+    return sal.join_product_unit(_sales_of(batch, cfg), stocks, products).select(*sal.SALE_COLUMNS, "local_date")
+
+
+def sale_days_of(batch: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The local days of a raw batch's sales. Those without a known product are included: that saves the joins."""
+    return _sales_of(batch, cfg).select("local_date")
 
 
 # --- per-day tables -----------------------------------------------------------
 
 DAILY_SALES_COLUMNS = ["outlet_id", "local_date", "expected_revenue", "lines", "quantity_kg"]
 
+_LINE_VALUE = ["transaction_id", "outlet_id", "local_date", "transaction_product_price", "product_qty"]
+_DAILY_SALES_INPUT = [*_LINE_VALUE, "transaction_product_name", "product_unit"]
+
 
 def daily_sales_of(lines: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per outlet and local day: expected revenue, line count and weight sold in the weight unit."""
@@ -170,9 +197,10 @@ class DailySales:
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        days = self.lines.merge(sale_lines_of(batch, self.stocks, self.products, self.cfg))
-        if days:
-            stored = self.lines.read(spark, days)
+        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).select(*_DAILY_SALES_INPUT)
+        days = self.lines.merge(lines, sale_days_of(batch, self.cfg))
+        stored = self.lines.read(spark, days)
+        if stored is not None:
             replace_days(daily_sales_of(stored, self.cfg), self.daily_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -200,8 +228,8 @@ class Reconciliation:
         return rows
 
     def merge_lines(self, batch: DataFrame) -> None:
-        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg))
-        self.refresh(batch.sparkSession, self.lines.merge(lines))
+        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg)).select(*_LINE_VALUE)
+        self.refresh(batch.sparkSession, self.lines.merge(lines, self._in_range(sale_days_of(batch, self.cfg))))
 
     def merge_reports(self, batch: DataFrame) -> None:
         rows = self._in_range(batch.withColumn("local_date", local_date(F.col("report_datetime"), self.cfg.tz)))
@@ -213,6 +241,8 @@ class Reconciliation:
             return
         reports = self.reports.read(spark, days)
         lines = self.lines.read(spark, days)
+        if reports is None and lines is None:
+            return
         day_reports = (reports.groupBy("outlet_id", "local_date")
                        .agg(sum0("report_revenue").alias("reported_exact"), F.count(F.lit(1)).alias("reports"))
                        if reports is not None else None)

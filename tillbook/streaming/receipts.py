@@ -18,9 +18,10 @@ from tillbook.functions.measures import sum0
 from tillbook.functions.timecols import local_date
 from tillbook.operators import sales as sal
 from tillbook.operators.sequences import number_receipts
-from tillbook.streaming.ingest import KeyedTable, replace_days, sale_lines_of
+from tillbook.streaming.ingest import KeyedTable, replace_days, sale_days_of, sale_lines_of
 
 RECEIPT_COLUMNS = ["outlet_id", "started", "ended", "lines", "revenue"]
+_LINE_COLUMNS = ["transaction_id", "outlet_id", "local_date", "transaction_datetime", "transaction_product_price", "product_qty"]
 
 
 class LiveReceipts:
@@ -33,8 +34,9 @@ class LiveReceipts:
         self.stocks, self.products, self.cfg, self.gap_seconds = stocks, products, cfg, gap_seconds
 
     def merge(self, batch: DataFrame) -> None:
-        days = self.lines.merge(sale_lines_of(batch, self.stocks, self.products, self.cfg))
-        if days:
+        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).select(*_LINE_COLUMNS)
+        days = self.lines.merge(lines, sale_days_of(batch, self.cfg))
+        if self.lines.read(batch.sparkSession, days) is not None:
             self._rebuild(batch.sparkSession, self._joined(batch.sparkSession, set(days)))
 
     def _joined(self, spark: SparkSession, days: set[dt.date]) -> set[dt.date]:
