@@ -66,3 +66,9 @@ def test_copies_are_looked_for_after_the_shuffle(spark, data_dir, name):
     lines = plan_of(getattr(jobs, name)(spark, data_dir)).splitlines()
     shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(transaction_id" in line)
     assert not any("Aggregate" in line and "transaction_id" in line for line in lines[shuffle:])
+
+
+def test_lost_sales_puts_its_inputs_in_order_once(spark, data_dir):
+    """What is read several times is stored first, so the result's plan no longer reads the tables themselves."""
+    files = jobs.lost_sales(spark, data_dir).inputFiles()
+    assert files and not any("stock_ledger" in f or "outlet_transactions" in f for f in files)

@@ -23,7 +23,7 @@ from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
 from tillbook.operators import stock_ledger as led
 from tillbook.operators.sequences import known_before, running_totals
-from tillbook.sources.tables import Inputs, shared_dir
+from tillbook.sources.tables import Inputs, shared_dir, stored
 
 _BUCKET_ROWS = 50_000  # movements of a position that one task puts in order
 
@@ -103,15 +103,16 @@ def lost_sales(ledger: DataFrame, inputs: Inputs, cfg: ReportConfig = DEFAULT_CO
     is what it sold per open hour while it was not empty.
     """
     lines = sal.sales_extract(inputs.transactions, inputs.stocks, inputs.products, cfg, None, cfg.as_of, ("stock_id",))
-    lines = lines.select("transaction_id", "outlet_id", "stock_id", F.col("transaction_datetime").alias("time"), "local_date",
-                         F.col("product_qty").alias("quantity"), sal.line_revenue().alias("revenue"))
+    lines = stored(lines.select(
+        "transaction_id", "outlet_id", "stock_id", F.col("transaction_datetime").alias("time"), "local_date",
+        F.col("product_qty").alias("quantity"), sal.line_revenue().alias("revenue")), "sale-lines")  # read three times
     shared_dir(ledger.sparkSession)
     month = F.trunc("local_date", "month")
     opened = (lines.groupBy("outlet_id", "local_date").agg(F.min("time").alias("first"), F.max("time").alias("last"))
               .withColumn("month", month).checkpoint())  # a row per outlet and day, used three times
-    known = _up_to(ledger, cfg).where(F.col("balance_after").isNotNull()).select(
+    known = stored(_up_to(ledger, cfg).where(F.col("balance_after").isNotNull()).select(
         "stock_id", "day", F.col("movement_datetime").alias("time"), F.col("movement_id").alias("id"),
-        (F.col("balance_after") <= 0).alias("empty"))
+        (F.col("balance_after") <= 0).alias("empty")), "balances")  # read five times
     # The time from each movement to the next one, and from the last one on.
     moves = known.withColumns({"since": F.col("time"), "was_empty": F.col("empty")})
     spans = known_before(moves, ["stock_id"], "day", ["time", "id"], ["since", "was_empty"]).select(
