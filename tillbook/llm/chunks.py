@@ -78,5 +78,18 @@ def distinct_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     return codes, offsets, chunks + [chunks[c][1:] for c in lead]
 
 
+def give_back(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``parts``; after each, and at the end, what Arrow has freed but kept goes back to the system.
+
+    Python workers outlive their tasks. What they keep would otherwise add up to the
+    memory of the executor's next stages.
+    """
+    for part in parts:
+        yield part
+        del part
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tillbook.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-from tillbook.llm.chunks import distinct_chunks, gather, slices, text_bytes
+from tillbook.llm.chunks import distinct_chunks, gather, give_back, slices, text_bytes
 
 _MOST_KNOWN, _LONGEST_KNOWN = 200_000, 64  # chunks and their characters, some 25 MB
 _SLICE_BYTES = 2 << 20  # of text that is tokenized at once
@@ -229,4 +229,4 @@ def pack(docs: DataFrame, tokenizer_json: str, ranks: str, doc_id: str = "doc_id
         if packer.windows:
             yield rows(packer, sequence, step, arrow_id)
 
-    return docs.select(doc_id, text).mapInArrow(run, out)
+    return docs.select(doc_id, text).mapInArrow(lambda batches: give_back(run(batches)), out)

@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.chunks import gather, one_array
+from tillbook.llm.chunks import gather, give_back, one_array
 from tillbook.llm.columns import free_name
 from tillbook.sources.tables import shared_dir
 
@@ -377,7 +377,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35, out: s
             pa.binary()), "span": pa.array(first << 32 | end)})
 
     # Stored before the join: Spark can then split the rows of a text with very many copies.
-    spans = (texts.mapInArrow(send, "bucket long, lines binary, keys binary, starts binary, ends binary")
+    spans = (texts.mapInArrow(lambda batches: give_back(send(batches)), "bucket long, lines binary, keys binary, starts binary, ends binary")
              .groupBy("bucket").applyInArrow(count_bucket, "key binary, span long")
              .groupBy("key").agg(F.collect_set("span").alias(found))
              .withColumnRenamed("key", own).checkpoint())
