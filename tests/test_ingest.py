@@ -60,6 +60,15 @@ def test_daily_sales_merge_is_order_free_and_idempotent(spark, dims):
     assert (4, dt.date(1970, 1, 1)) in by_day
 
 
+def test_totals_of_many_days_are_written_by_several_tasks(spark, dims):
+    root = tempfile.mkdtemp(prefix="daily-", dir=ingest_root(spark))
+    table = ingest.DailySales(f"{root}/lines", f"{root}/daily", *dims, DEFAULT_CONFIG)
+    first = t("2025-01-01 10:00:00")
+    table.merge(spark.createDataFrame([(i, 5, 10, first + dt.timedelta(days=i), *LINES[0][4:]) for i in range(40)], TRANSACTIONS))
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(table.daily_path).inputFiles()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
 def test_clean_load_quarantines_once(spark):
     clean, bad = loads.split_transactions(frame(spark, [0, 1, 4, 6, 7, 8, 0]), dt.date(2025, 2, 24))
     reasons = dict((r.transaction_id, r.reason) for r in bad.collect())

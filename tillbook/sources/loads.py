@@ -84,14 +84,17 @@ def sort_out_reports(raw: DataFrame, load_date: dt.date,
     return _split(rows.withColumn("reason", reason), CLEAN_REPORT_COLUMNS)
 
 
-def write_replacing(df: DataFrame, path: str, partition: str) -> None:
+def write_replacing(df: DataFrame, path: str, partition: str, tasks: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
 
     The rows are rebalanced by the partition column first: adaptive
     execution groups each day into few files, and still splits a day that
-    is much larger than the others across several tasks.
+    is much larger than the others across several tasks. With few rows in each
+    partition, it would leave all files to one task; ``tasks`` deals the
+    partitions to that many instead.
     """
-    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dealt = df.hint("rebalance", partition) if tasks is None else df.repartition(tasks, partition)
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 

@@ -183,6 +183,11 @@ def replace_days(df: DataFrame, path: str) -> None:
     loads.write_replacing(df, path, "local_date")
 
 
+def replace_day_totals(df: DataFrame, path: str) -> None:
+    """Replace days of one row per outlet. Making the files takes the time, so all cores share them."""
+    loads.write_replacing(df, path, "local_date", df.sparkSession.sparkContext.defaultParallelism)
+
+
 class DailySales:
     """Per-outlet, per-day sale totals kept current by merging batches of movements.
 
@@ -201,7 +206,7 @@ class DailySales:
         days = self.lines.merge(lines, sale_days_of(batch, self.cfg))
         stored = self.lines.read(spark, days)
         if stored is not None:
-            replace_days(daily_sales_of(stored, self.cfg), self.daily_path)
+            replace_day_totals(daily_sales_of(stored, self.cfg), self.daily_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.daily_path).select(*DAILY_SALES_COLUMNS)
