@@ -107,6 +107,14 @@ def ingest_root(spark):
     return shared_dir(spark)
 
 
+def test_reconciled_days_are_written_by_several_tasks(spark, dims):
+    rec = ingest.Reconciliation(tempfile.mkdtemp(prefix="rec-", dir=ingest_root(spark)), *dims, DEFAULT_CONFIG)
+    first = t("2025-01-01 10:00:00")
+    rec.merge_reports(spark.createDataFrame([(i, 5, first + dt.timedelta(days=i), D("10.00"), 1) for i in range(40)], REPORTS))
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(rec.target).inputFiles()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
 def test_missing_columns_are_rejected(spark):
     with pytest.raises(ValueError):
         conform(spark.createDataFrame([(1,)], "x int"), TRANSACTIONS)

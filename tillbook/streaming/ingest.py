@@ -262,7 +262,7 @@ class Reconciliation:
             day_lines = day_reports.select("outlet_id", "local_date", F.lit(None).cast("decimal(35,5)")
                                            .alias("expected_exact"), F.lit(None).cast("bigint").alias("lines")) \
                 .where(F.lit(False))
-        replace_days(qa.reconcile(day_reports, day_lines), self.target)
+        replace_day_totals(qa.reconcile(day_reports, day_lines), self.target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.target).select(
