@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from tests.compare import key, rows_of_spark
 from tillbook.config import DEFAULT_CONFIG
-from tillbook.sources import loads
+from tillbook.sources import loads, tables
 from tillbook.sources.tables import PRODUCTS, REPORTS, STOCKS, TRANSACTIONS, conform, shared_dir
 from tillbook.streaming import ingest
 
@@ -203,3 +203,19 @@ def test_merge_shuffles_each_row_once(spark, monkeypatch):
         *((i, f"line {i}") for i in range(8)), (9, "line 9"), (100, None)]
     for plan in plans:
         assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_tasks_of_a_merge_follow_its_rows(spark, monkeypatch):
+    """More tasks than the session's usual number share many rows, stored ones included; few rows take no more."""
+    table = ingest.KeyedTable(f"{tempfile.mkdtemp(prefix='tasks-', dir=ingest_root(spark))}/lines", "transaction_id", "local_date")
+    first = dt.date(2025, 1, 1)
+    batch = spark.createDataFrame([(i, first + dt.timedelta(days=i % 30)) for i in range(90)], "transaction_id long, local_date date")
+    plans = []
+    new = ingest.KeyedTable.new_rows
+    monkeypatch.setattr(ingest.KeyedTable, "new_rows", lambda *args: plans.append(new(*args)) or plans[-1])
+    table.merge(batch)
+    monkeypatch.setattr(tables, "TASK_ROWS", 5)
+    table.merge(batch)
+    few, many = (plan._jdf.queryExecution().executedPlan().toString() for plan in plans)
+    assert ", 36)" not in few and "hashpartitioning(local_date" in many and ", 36)" in many
+    assert table.read(spark).count() == 90

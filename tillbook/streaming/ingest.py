@@ -34,6 +34,7 @@ from tillbook.functions.timecols import local_date
 from tillbook.operators import quality as qa
 from tillbook.operators import sales as sal
 from tillbook.sources import loads
+from tillbook.sources.tables import spread, stored
 
 _TASK_ROWS = 1_000_000  # of one partition that a task merges, about
 
@@ -61,14 +62,14 @@ class KeyedTable:
             reader = reader.option("basePath", self.path)
             path = f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
         try:
-            stored = reader.parquet(path)
+            table = reader.parquet(path)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no such folder, or no file in it
                 return None
             raise
         if values is not None:
-            stored = stored.where(F.col(self.partition).isin(values))
-        return stored
+            table = table.where(F.col(self.partition).isin(values))
+        return table
 
     def merge(self, batch: DataFrame, touched: DataFrame | None = None) -> list:
         """Append the rows of ``batch`` whose key is not stored yet; return the partition values it touches.
@@ -79,26 +80,31 @@ class KeyedTable:
 
         Copies share a partition. So rows are shuffled once, by partition, and meet
         their copies and the stored keys where they are written. A partition with
-        very many rows is spread over several tasks by key. Of the stored table, only
-        the partitions that the batch touches are read.
+        very many rows is spread over several tasks by key, and the number of tasks
+        follows the number of rows. Of the stored table, only the partitions that the
+        batch touches are read.
         """
         sizes = ((batch if touched is None else touched).where(F.col(self.partition).isNotNull())
                  .groupBy(self.partition).count().collect())
         values = [r[0] for r in sizes]
         tasks = max((math.ceil(r[1] / _TASK_ROWS) for r in sizes), default=1)
-        new = self.new_rows(batch, self.read(batch.sparkSession, values), tasks)
+        known = self.read(batch.sparkSession, values)
+        rows = sum(r[1] for r in sizes) + (0 if known is None else known.count())
+        new = self.new_rows(batch, known, tasks, rows)
         new.write.mode("append").partitionBy(self.partition).parquet(self.path)
         return values
 
-    def new_rows(self, batch: DataFrame, stored: DataFrame | None, tasks: int) -> DataFrame:
-        """One row of ``batch`` for every key that is not ``stored``, each partition in at most ``tasks`` tasks."""
+    def new_rows(self, batch: DataFrame, known: DataFrame | None, tasks: int, size: int) -> DataFrame:
+        """One row of ``batch`` for every key that is not ``known``, each partition in at most ``tasks`` tasks.
+
+        ``size`` is the number of rows in both."""
         rows = batch.withColumn("_stored", F.lit(False))
-        if stored is not None:
-            rows = rows.unionByName(stored.select(self.key, self.partition, F.lit(True).alias("_stored")),
+        if known is not None:
+            rows = rows.unionByName(known.select(self.key, self.partition, F.lit(True).alias("_stored")),
                                     allowMissingColumns=True)
-        spread = [self.partition, "_share"]
-        first = F.row_number().over(Window.partitionBy(*spread, self.key).orderBy(F.desc("_stored")))
-        return (rows.withColumn("_share", F.pmod(F.hash(self.key), F.lit(tasks))).repartition(*spread)
+        share = [self.partition, "_share"]
+        first = F.row_number().over(Window.partitionBy(*share, self.key).orderBy(F.desc("_stored")))
+        return (spread(rows.withColumn("_share", F.pmod(F.hash(self.key), F.lit(tasks))), size, *share)
                 .withColumn("_first", first).where((F.col("_first") == 1) & ~F.col("_stored")).select(*batch.columns))
 
     def compacted(self, spark: SparkSession, path: str) -> KeyedTable:
@@ -152,7 +158,21 @@ def _sales_of(batch: DataFrame, cfg: ReportConfig) -> DataFrame:
 def sale_lines_of(batch: DataFrame, stocks: DataFrame, products: DataFrame,
                   cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sale lines of a raw batch with their unit and local day (no date validity rule)."""
-    return sal.join_product_unit(_sales_of(batch, cfg), stocks, products).select(*sal.SALE_COLUMNS, "local_date")
+    return sale_lines_at(batch, sal.stock_products(stocks, products), cfg)
+
+
+def sale_lines_at(batch: DataFrame, positions: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Like ``sale_lines_of``, for stock positions whose product's unit is known already."""
+    return _sales_of(batch, cfg).join(positions, "stock_id").select(*sal.SALE_COLUMNS, "local_date")
+
+
+def stored_positions(stocks: DataFrame, products: DataFrame) -> DataFrame:
+    """The unit of every stock position with a known product, worked out once for all batches.
+
+    Spark sees the size of what is stored. So it can send few positions to the lines,
+    where it would shuffle the lines to a join whose size it can't tell.
+    """
+    return stored(sal.stock_products(stocks, products).select("stock_id", "product_unit"), "positions")
 
 
 def sale_days_of(batch: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -198,15 +218,15 @@ class DailySales:
                  cfg: ReportConfig = DEFAULT_CONFIG):
         self.lines = KeyedTable(lines_path, "transaction_id", "local_date")
         self.daily_path = daily_path
-        self.stocks, self.products, self.cfg = stocks, products, cfg
+        self.positions, self.cfg = stored_positions(stocks, products), cfg
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).select(*_DAILY_SALES_INPUT)
+        lines = sale_lines_at(batch, self.positions, self.cfg).select(*_DAILY_SALES_INPUT)
         days = self.lines.merge(lines, sale_days_of(batch, self.cfg))
-        stored = self.lines.read(spark, days)
-        if stored is not None:
-            replace_day_totals(daily_sales_of(stored, self.cfg), self.daily_path)
+        lines = self.lines.read(spark, days)
+        if lines is not None:
+            replace_day_totals(daily_sales_of(lines, self.cfg), self.daily_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.daily_path).select(*DAILY_SALES_COLUMNS)
@@ -224,7 +244,7 @@ class Reconciliation:
         self.lines = KeyedTable(f"{root}/sale_lines", "transaction_id", "local_date")
         self.reports = KeyedTable(f"{root}/reports", "report_id", "local_date")
         self.target = f"{root}/reconciliation"
-        self.stocks, self.products, self.cfg, self.first_day = stocks, products, cfg, first_day
+        self.positions, self.cfg, self.first_day = stored_positions(stocks, products), cfg, first_day
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col("local_date") <= F.lit(self.cfg.as_of))
@@ -233,7 +253,7 @@ class Reconciliation:
         return rows
 
     def merge_lines(self, batch: DataFrame) -> None:
-        lines = self._in_range(sale_lines_of(batch, self.stocks, self.products, self.cfg)).select(*_LINE_VALUE)
+        lines = self._in_range(sale_lines_at(batch, self.positions, self.cfg)).select(*_LINE_VALUE)
         self.refresh(batch.sparkSession, self.lines.merge(lines, self._in_range(sale_days_of(batch, self.cfg))))
 
     def merge_reports(self, batch: DataFrame) -> None:
