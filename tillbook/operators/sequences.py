@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
+from tillbook.functions.measures import sum0
 from tillbook.operators import reports as rep
 from tillbook.operators import sales as sal
-from tillbook.sources.tables import Inputs
+from tillbook.sources.tables import Inputs, spread
 
 
 def hour_bucket(ts: Column) -> Column:
@@ -95,6 +96,33 @@ def number_receipts(lines: DataFrame, gap_seconds: int = 120) -> DataFrame:
             .drop("_bucket", "_new", "_number", "_before"))
 
 
+def receipt_totals(lines: DataFrame, rows: int, gap_seconds: int = 120) -> DataFrame:
+    """One row per receipt of the sale lines, about ``rows``: ``started``, ``ended``, ``lines`` and ``revenue``.
+
+    The lines are shuffled once, by outlet and day. Only a day's first and last receipt
+    may go on in another day; those are joined from their totals.
+    """
+    most, time, keys = gap_seconds * 1_000_000, F.unix_micros("transaction_datetime"), ["outlet_id", "_day"]
+    inner = Window.partitionBy(*keys).orderBy("transaction_datetime")
+    new = F.when(time - F.lag(time).over(inner) > most, 1).otherwise(0)
+    dealt = spread(lines.withColumn("_day", F.floor(F.unix_seconds("transaction_datetime") / 86400)), rows, *keys)
+    parts = (dealt.withColumn("_new", new)
+             .withColumn("_number", F.sum("_new").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy(*keys, "_number")
+             .agg(F.min("transaction_datetime").alias("started"), F.max("transaction_datetime").alias("ended"),
+                  F.count("*").alias("lines"), sum0(sal.line_revenue()).alias("revenue"))
+             .withColumn("_last", F.max("_number").over(Window.partitionBy(*keys))))
+    outer = (F.col("_number") == 0) | (F.col("_number") == F.col("_last"))
+    across = Window.partitionBy("outlet_id").orderBy("started")
+    opens = F.when(F.unix_micros("started") - F.unix_micros(F.lag("ended").over(across)) <= most, 0).otherwise(1)
+    joined = (parts.where(outer).withColumn("_opens", opens).withColumn("_receipt", F.sum("_opens").over(across))
+              .groupBy("outlet_id", "_receipt")
+              .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("lines").alias("lines"),
+                   F.sum("revenue").alias("revenue")))
+    columns = ["outlet_id", "started", "ended", "lines", F.col("revenue").cast("decimal(38,5)").alias("revenue")]
+    return parts.where(~outer).select(*columns).union(joined.select(*columns))
+
+
 def receipt_sessions(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, gap_seconds: int = 120) -> DataFrame:
     """Receipts per outlet and local day, cut where two lines are more than ``gap_seconds`` apart,
     next to the purchases the day's reports state."""

@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_CONFIG, ReportConfig
-from tillbook.functions.measures import sum0
 from tillbook.functions.timecols import local_date
-from tillbook.operators import sales as sal
-from tillbook.operators.sequences import number_receipts
-from tillbook.streaming.ingest import KeyedTable, replace_days, sale_days_of, sale_lines_of
+from tillbook.operators.sequences import receipt_totals
+from tillbook.streaming.ingest import KeyedTable, replace_days, sale_days_of, sale_lines_at, stored_positions
 
 RECEIPT_COLUMNS = ["outlet_id", "started", "ended", "lines", "revenue"]
 _LINE_COLUMNS = ["transaction_id", "outlet_id", "local_date", "transaction_datetime", "transaction_product_price", "product_qty"]
@@ -31,10 +29,10 @@ class LiveReceipts:
                  gap_seconds: int = 120):
         self.lines = KeyedTable(f"{root}/sale_lines", "transaction_id", "local_date")
         self.target = f"{root}/receipts"
-        self.stocks, self.products, self.cfg, self.gap_seconds = stocks, products, cfg, gap_seconds
+        self.positions, self.cfg, self.gap_seconds = stored_positions(stocks, products), cfg, gap_seconds
 
     def merge(self, batch: DataFrame) -> None:
-        lines = sale_lines_of(batch, self.stocks, self.products, self.cfg).select(*_LINE_COLUMNS)
+        lines = sale_lines_at(batch, self.positions, self.cfg).select(*_LINE_COLUMNS)
         days = self.lines.merge(lines, sale_days_of(batch, self.cfg))
         if self.lines.read(batch.sparkSession, days) is not None:
             self._rebuild(batch.sparkSession, self._joined(batch.sparkSession, set(days)))
@@ -56,9 +54,7 @@ class LiveReceipts:
 
     def _rebuild(self, spark: SparkSession, days: set[dt.date]) -> None:
         lines = self.lines.read(spark, sorted(days))
-        receipts = (number_receipts(lines, self.gap_seconds).groupBy("outlet_id", "receipt")
-                    .agg(F.min("transaction_datetime").alias("started"), F.max("transaction_datetime").alias("ended"),
-                         F.count("*").alias("lines"), sum0(sal.line_revenue()).cast("decimal(38,5)").alias("revenue"))
+        receipts = (receipt_totals(lines, lines.count(), self.gap_seconds)
                     .select(*RECEIPT_COLUMNS, local_date(F.col("started"), self.cfg.tz).alias("local_date")))
         # A day may have lost its last receipt to the day before: an empty row makes sure that it is replaced.
         kept = spark.createDataFrame([(d,) for d in sorted(days)], "local_date date").select(
