@@ -1,5 +1,6 @@
 """Approximate queries stay inside their stated error against exact counts."""
 
+import math
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from tillbook.config import DEFAULT_CONFIG
 from tillbook.operators import sales as sal
 from tillbook.operators import sketches as sk
 from tillbook.operators import weekdays as wd
+from tillbook.sources import tables
 from tillbook.sources.tables import load_inputs
 
 
@@ -39,6 +41,16 @@ def test_heavy_hitters_meet_thresholds(inputs):
     assert all(abs(got[k] - exact[k]) <= 0.0001 * n for k in got)
 
 
+def test_tasks_that_drop_copies_follow_the_lines(inputs, monkeypatch):
+    """Tasks sort lines by position and by id, so they must not get more of them with every line of the history."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    tasks = math.ceil(inputs.transactions.count() / 1000)
+    plan = sk.heavy_hitter_products(inputs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert tasks > 8
+    for key in ("stock_id", "transaction_id"):
+        assert any(f"hashpartitioning({key}" in line and f", {tasks})" in line for line in plan)
+
+
 def test_approx_band_rank_error(inputs):
     cfg = DEFAULT_CONFIG
     approx = {(r[0], r[1]): (r[2], r[3]) for r in wd.weekday_band_approx(inputs.reports, cfg).collect()}

@@ -85,7 +85,7 @@ def similar_names(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG, min_simila
     do are compared.
     """
     lines = sal.one_per_id(sal.filter_sale_type(inputs.transactions, cfg.sale_type).where(
-        F.col("transaction_product_name").isNotNull()))
+        F.col("transaction_product_name").isNotNull()), inputs.transactions.count())
     catalog = inputs.products.select(F.col("product_name").alias("catalog_name")).distinct()
     unknown = (lines.groupBy(F.col("transaction_product_name").alias("line_name")).agg(F.count("*").alias("lines"))
                .join(catalog, F.col("line_name") == F.col("catalog_name"), "left_anti"))

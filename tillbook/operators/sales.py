@@ -20,6 +20,7 @@ from tillbook.config import DEFAULT_CONFIG, ReportConfig
 from tillbook.functions.measures import round_even, sum0
 from tillbook.functions.packs import apply_pack_rules
 from tillbook.functions.timecols import local_date, local_time, within_instants
+from tillbook.sources.tables import spread
 
 SALE_COLUMNS = [
     "transaction_id", "outlet_id", "transaction_datetime", "transaction_type",
@@ -58,21 +59,27 @@ def stock_products(stocks: DataFrame, products: DataFrame) -> DataFrame:
     return positions.join(products.select("product_id", "product_unit", "product_name"), "product_id")
 
 
-def one_per_id(lines: DataFrame) -> DataFrame:
+def one_per_id(lines: DataFrame, rows: int) -> DataFrame:
     """One row per ``transaction_id`` (rows sharing an id are identical copies).
 
     Deduplicating on the id alone lets the optimizer drop every column the
     caller does not use before the shuffle; deduplicating whole rows would
     keep them all as grouping keys. The lines are shuffled first: copies are
     rare, so looking for them before the shuffle would sort every task's whole
-    share of the lines, names included, to drop next to nothing.
+    share of the lines, names included, to drop next to nothing. Each task sorts its
+    lines, so the number of tasks follows ``rows``, the most lines that there may be.
     """
-    return lines.repartition("transaction_id").dropDuplicates(["transaction_id"])
+    return spread(lines, rows, "transaction_id").dropDuplicates(["transaction_id"])
 
 
-def join_product_unit(transactions: DataFrame, stocks: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product and unit through the stock position; lines without either drop out."""
-    catalog = stock_products(stocks, products)
+def join_product_unit(transactions: DataFrame, stocks: DataFrame, products: DataFrame, rows: int = 0) -> DataFrame:
+    """Attach product and unit through the stock position; lines without either drop out.
+
+    The positions are shuffled before the join, so that Spark sees their size and sends
+    few of them to the lines as they are. With many, lines are sorted to be joined, in as many
+    tasks as the positions are in; that number follows ``rows``, the most lines that there may be.
+    """
+    catalog = spread(stock_products(stocks, products), rows, "stock_id")
     return transactions.where(F.col("stock_id").isNotNull()).join(catalog, "stock_id")
 
 
@@ -90,14 +97,16 @@ def sales_extract(
     With ``last_day`` (and optionally ``first_day``) the lines are also cut
     to those local days, and ``local_date`` is added. The cut is applied twice:
     a raw instant bound with a day of slack that the scan can use, and the
-    exact local-day bound.
+    exact local-day bound. The transactions are counted first, which takes no more
+    than the footers of Parquet files.
     """
+    rows = transactions.count()
     lines = filter_sale_type(filter_outlet(transactions, cfg.outlets), cfg.sale_type)
     if last_day is not None:
         lines = lines.where(within_instants(F.col("transaction_datetime"), first_day, last_day))
-    lines = join_product_unit(lines, stocks, products)
+    lines = join_product_unit(lines, stocks, products, rows)
     cols = [c for c in SALE_COLUMNS] + [c for c in extra_columns if c not in SALE_COLUMNS]
-    lines = one_per_id(lines.select(*cols))
+    lines = one_per_id(lines.select(*cols), rows)
     if last_day is not None:
         day = local_date(F.col("transaction_datetime"), cfg.tz)
         lines = lines.withColumn("local_date", day)

@@ -160,7 +160,7 @@ def loss_report(ledger: DataFrame, inputs: Inputs, cfg: ReportConfig = DEFAULT_C
     day = local_date(F.col("transaction_datetime"), cfg.tz)
     lines = inputs.transactions.where(within_instants(F.col("transaction_datetime"), None, cfg.as_of))
     priced = (sal.one_per_id(sal.filter_sale_type(lines, cfg.sale_type).where(
-        F.col("stock_id").isNotNull() & (F.col("transaction_product_price") > 0))).withColumn("day", day)
+        F.col("stock_id").isNotNull() & (F.col("transaction_product_price") > 0)), inputs.transactions.count()).withColumn("day", day)
         .where(F.col("day") <= F.lit(cfg.as_of)))
     both = priced.select(
         "stock_id", "day", F.col("transaction_datetime").alias("time"), F.lit(0).alias("turn"), F.col("transaction_id").alias("id"),
